@@ -9,8 +9,6 @@ inputs overwrites its folder with the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +22,17 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def write_batch(df: DataFrame, folder: str, name: str, batch_id: int) -> str:
-    """Write the rows of one batch as partition ``batch_id`` of a table; a replay replaces only that partition."""
+def write_batch(df: DataFrame, folder: str, name: str, batch_id: int, column: str = "batch_id") -> str:
+    """Write the rows of one batch as partition ``column=batch_id`` of a table.
+
+    Only that partition is replaced, so replaying a batch rewrites exactly its own rows.
+    """
     path = table_path(folder, name)
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        df.withColumn(column, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(column)
         .parquet(path)
     )
     return path
@@ -72,10 +73,3 @@ def overlay(t: Tables, run_dir: str) -> Tables:
             new[name] = df
     return t.with_tables(**new)
 
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def run_marker(run_dir: str) -> str:
-    return os.path.join(local_path(run_dir), "_DONE")
