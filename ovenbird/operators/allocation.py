@@ -271,7 +271,7 @@ def assign_stock_units(t: Tables, max_missing: int = 2) -> DataFrame:
 def order_feasibility(t: Tables, max_missing: int = 2) -> DataFrame:
     """Whether each pending order could be made now, judged alone against all current free stock."""
     pending = _pending(t).select("order_id")
-    units = union_all([free_units(t, "dough"), free_units(t, "ingredient")])
+    units = union_all([free_units(t, "dough", catalog_only=False), free_units(t, "ingredient", catalog_only=False)])
     free = free_unit_counts(units)
     free_dough = free.where(F.col("kind") == "dough").select(F.col("item_id").alias("dough_id"), F.col("on_hand").alias("_dough_free"))
     free_ingr = free.where(F.col("kind") == "ingredient").select(F.col("item_id").alias("ingredient_id"), "on_hand")
@@ -293,3 +293,26 @@ def order_feasibility(t: Tables, max_missing: int = 2) -> DataFrame:
     n = F.coalesce("n_missing", F.lit(0)).cast("int")
     feasible = (F.coalesce("_rows", F.lit(0)) == 1) & (F.coalesce("_dough_free", F.lit(0)) > 0) & (n <= max_missing)
     return x.select("order_id", feasible.alias("feasible"), n.alias("n_missing"))
+
+
+# Reference SQL of the order-alone feasibility check (the competing allocation has no SQL form; it is
+# tested against a plain order-by-order loop).
+ORDER_FEASIBILITY_SQL = """
+WITH pending AS (SELECT id AS order_id FROM pizza_orders WHERE delivery_status IS NULL),
+fd AS (SELECT dough_id, count(DISTINCT id) AS free FROM stock_doughs WHERE pizza_id IS NULL GROUP BY dough_id),
+fi AS (SELECT ingredient_id, count(DISTINCT id) AS free FROM stock_ingredients WHERE pizza_id IS NULL GROUP BY ingredient_id),
+d AS (SELECT order_id, count(*) AS n, min(dough_id) AS dough_id FROM order_doughs GROUP BY order_id),
+m AS (
+    SELECT l.order_id, sum(greatest(l.n - coalesce(fi.free, 0), 0)) AS n_missing
+    FROM (SELECT order_id, ingredient_id, count(*) AS n FROM order_ingredients GROUP BY 1, 2) l
+    LEFT JOIN fi ON fi.ingredient_id = l.ingredient_id
+    GROUP BY l.order_id
+)
+SELECT p.order_id,
+       coalesce(d.n, 0) = 1 AND coalesce(fd.free, 0) > 0 AND coalesce(m.n_missing, 0) <= 2 AS feasible,
+       CAST(coalesce(m.n_missing, 0) AS INTEGER) AS n_missing
+FROM pending p
+LEFT JOIN d ON d.order_id = p.order_id
+LEFT JOIN fd ON fd.dough_id = d.dough_id
+LEFT JOIN m ON m.order_id = p.order_id
+"""

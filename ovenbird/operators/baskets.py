@@ -108,3 +108,40 @@ def client_favourites(t: Tables) -> DataFrame:
         F.col("_best.ingredient_ids").alias("ingredient_ids"),
         (-F.col("_best.neg")).cast("long").alias("times"),
     )
+
+
+# ---------------------------------------------------------------------------- reference SQL
+
+INGREDIENT_PAIRS_SQL = """
+WITH s AS (
+    SELECT DISTINCT l.order_id, l.ingredient_id FROM order_ingredients l JOIN ingredients g ON g.id = l.ingredient_id
+)
+SELECT a.ingredient_id AS ingredient_a, b.ingredient_id AS ingredient_b, count(*) AS orders
+FROM s a JOIN s b ON a.order_id = b.order_id AND a.ingredient_id < b.ingredient_id
+GROUP BY 1, 2
+"""
+
+_RECIPES_CTE = """
+d AS (SELECT order_id, min(dough_id) AS dough_id FROM order_doughs GROUP BY order_id HAVING count(*) = 1),
+i AS (SELECT order_id, list(ingredient_id ORDER BY ingredient_id) AS ids FROM order_ingredients GROUP BY order_id),
+r AS (
+    SELECT o.id AS order_id, o.client_id, d.dough_id, coalesce(i.ids, CAST([] AS BIGINT[])) AS ingredient_ids
+    FROM pizza_orders o JOIN d ON d.order_id = o.id LEFT JOIN i ON i.order_id = o.id
+)"""
+
+TOP_RECIPES_SQL = f"""
+WITH {_RECIPES_CTE},
+c AS (SELECT dough_id, ingredient_ids, count(*) AS orders FROM r GROUP BY 1, 2)
+SELECT row_number() OVER (ORDER BY orders DESC, dough_id, ingredient_ids) AS rank, dough_id, ingredient_ids, orders
+FROM c QUALIFY rank <= 20
+"""
+
+CLIENT_FAVOURITES_SQL = f"""
+WITH {_RECIPES_CTE},
+c AS (SELECT client_id, dough_id, ingredient_ids, count(*) AS times FROM r GROUP BY 1, 2, 3),
+t AS (SELECT client_id, sum(times) AS total FROM c GROUP BY client_id)
+SELECT c.client_id, c.dough_id, c.ingredient_ids, c.times
+FROM c JOIN t ON t.client_id = c.client_id
+WHERE t.total >= 2
+QUALIFY row_number() OVER (PARTITION BY c.client_id ORDER BY c.times DESC, c.dough_id, c.ingredient_ids) = 1
+"""

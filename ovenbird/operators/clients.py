@@ -99,3 +99,33 @@ def client_segments(t: Tables, as_of=None) -> DataFrame:
     return x.select(
         "client_id", f.cast("long").alias("orders"), "recency_days", "favourite_ingredient_id", segment.alias("segment")
     )
+
+
+# ---------------------------------------------------------------------------- reference SQL
+
+NORMALIZE_CLIENTS_SQL = """
+WITH n AS (
+    SELECT id,
+           CASE WHEN surname IS NULL THEN trim(name) ELSE trim(name) || ' ' || trim(surname) END AS full_name,
+           lower(trim(email)) AS e,
+           regexp_replace(phone, '[^0-9]', '', 'g') AS digits,
+           surname, avatar_url
+    FROM patrons
+),
+m AS (
+    SELECT *,
+           CASE WHEN len(string_split(e, '@')) = 2 AND len(string_split(e, '@')[1]) > 0
+                     AND len(string_split(e, '@')[2]) > 0 AND NOT regexp_matches(e, '\\s') THEN e END AS email,
+           CASE WHEN len(digits) = 11 AND digits LIKE '1%' THEN substr(digits, 2) ELSE digits END AS d10
+    FROM n
+)
+SELECT id, full_name, email, CASE WHEN len(d10) = 10 THEN d10 END AS phone,
+       coalesce(email IS NOT NULL AND len(d10) = 10 AND surname IS NOT NULL AND avatar_url IS NOT NULL, false) AS valid
+FROM m
+"""
+
+DUPLICATE_CLIENTS_SQL = """
+WITH k AS (SELECT id, lower(trim(email)) AS email_key FROM patrons WHERE email IS NOT NULL AND trim(email) <> ''),
+g AS (SELECT email_key, min(id) AS canonical_id FROM k GROUP BY email_key HAVING count(*) >= 2)
+SELECT k.id, g.canonical_id, k.email_key FROM k JOIN g ON g.email_key = k.email_key
+"""

@@ -273,3 +273,114 @@ def item_demand(t: Tables) -> DataFrame:
             )
         )
     return union_all(frames)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the reports above, over views named like the shop tables.  Tests run
+# them in a second engine and compare the rows with the DataFrame results.
+
+_CATALOG_CTE = """
+catalog AS (
+    SELECT 'dough' AS kind, id AS item_id, name FROM doughs
+    UNION ALL
+    SELECT 'ingredient' AS kind, id AS item_id, name FROM ingredients
+),
+units AS (
+    SELECT DISTINCT 'dough' AS kind, dough_id AS item_id, id, pizza_id IS NULL AS free FROM stock_doughs
+    UNION ALL
+    SELECT DISTINCT 'ingredient' AS kind, ingredient_id AS item_id, id, pizza_id IS NULL AS free FROM stock_ingredients
+),
+counts AS (
+    SELECT kind, item_id,
+           count(DISTINCT id) FILTER (WHERE free) AS on_hand,
+           count(DISTINCT id) FILTER (WHERE NOT free) AS used
+    FROM units GROUP BY kind, item_id
+),
+targets AS (
+    SELECT 'dough' AS kind, dough_id AS item_id, quantity AS target FROM supply_doughs
+    UNION ALL
+    SELECT 'ingredient' AS kind, ingredient_id AS item_id, quantity AS target FROM supply_ingredients
+)"""
+
+STOCK_ON_HAND_SQL = f"""
+WITH {_CATALOG_CTE}
+SELECT c.kind, c.item_id, c.name, coalesce(n.on_hand, 0) AS on_hand, coalesce(n.used, 0) AS used
+FROM catalog c LEFT JOIN counts n ON n.kind = c.kind AND n.item_id = c.item_id
+"""
+
+MENU_AVAILABILITY_SQL = f"""
+WITH {_CATALOG_CTE}
+SELECT c.kind, c.item_id, c.name, coalesce(n.on_hand, 0) > 0 AS available
+FROM catalog c LEFT JOIN counts n ON n.kind = c.kind AND n.item_id = c.item_id
+"""
+
+SUPPLY_DEFICIT_SQL = f"""
+WITH {_CATALOG_CTE},
+usable AS (
+    SELECT kind, item_id, min(target) AS target
+    FROM (SELECT DISTINCT kind, item_id, target FROM targets) d
+    GROUP BY kind, item_id HAVING count(*) = 1
+)
+SELECT u.kind, u.item_id, u.target, coalesce(n.on_hand, 0) AS on_hand,
+       greatest(u.target - coalesce(n.on_hand, 0), 0) AS deficit
+FROM usable u
+JOIN catalog c ON c.kind = u.kind AND c.item_id = u.item_id
+LEFT JOIN counts n ON n.kind = u.kind AND n.item_id = u.item_id
+"""
+
+SUPPLY_DEFICIT_AS_CODED_SQL = f"""
+WITH {_CATALOG_CTE},
+groups AS (SELECT kind, item_id, target, count(*) AS n FROM targets GROUP BY kind, item_id, target),
+matched AS (
+    SELECT g.kind, g.item_id, g.target,
+           g.n * CASE WHEN c.item_id IS NULL THEN 0 ELSE coalesce(k.on_hand, 0) END AS matched
+    FROM groups g
+    LEFT JOIN catalog c ON c.kind = g.kind AND c.item_id = g.item_id
+    LEFT JOIN counts k ON k.kind = g.kind AND k.item_id = g.item_id
+)
+SELECT kind, item_id, target, matched, greatest(target - matched, 0) AS deficit FROM matched
+"""
+
+SUPPLY_LOG_SQL = f"""
+WITH {_CATALOG_CTE},
+groups AS (SELECT kind, item_id, target, count(*) AS n FROM targets GROUP BY kind, item_id, target),
+deficits AS (
+    SELECT g.kind, g.item_id, g.target, greatest(g.target - g.n * coalesce(k.on_hand, 0), 0) AS deficit
+    FROM groups g
+    JOIN catalog c ON c.kind = g.kind AND c.item_id = g.item_id
+    LEFT JOIN counts k ON k.kind = g.kind AND k.item_id = g.item_id
+)
+SELECT kind, item_id, target, deficit, deficit + 1 AS units_added,
+       printf('%d %s with id %d supplied!', deficit, CASE kind WHEN 'dough' THEN 'doughs' ELSE 'ingredients' END, item_id) AS message
+FROM deficits
+"""
+
+REPLENISH_STOCK_SQL = f"""
+SELECT kind, item_id, target, on_hand, deficit AS units_added FROM ({SUPPLY_DEFICIT_SQL}) d
+"""
+
+REPLENISH_STOCK_AS_CODED_SQL = f"""
+WITH {_CATALOG_CTE}
+SELECT d.kind, d.item_id, d.target, d.matched, d.deficit + 1 AS units_added
+FROM ({SUPPLY_DEFICIT_AS_CODED_SQL}) d JOIN catalog c ON c.kind = d.kind AND c.item_id = d.item_id
+"""
+
+ITEM_DEMAND_SQL = f"""
+WITH {_CATALOG_CTE},
+lines AS (
+    SELECT 'dough' AS kind, dough_id AS item_id, order_id FROM order_doughs
+    UNION ALL
+    SELECT 'ingredient' AS kind, ingredient_id AS item_id, order_id FROM order_ingredients
+),
+pending AS (SELECT DISTINCT id FROM pizza_orders WHERE delivery_status IS NULL),
+demand AS (
+    SELECT kind, item_id, count(*) AS ordered,
+           count(*) FILTER (WHERE order_id IN (SELECT id FROM pending)) AS pending_ordered
+    FROM lines GROUP BY kind, item_id
+)
+SELECT c.kind, c.item_id, coalesce(d.ordered, 0) AS ordered, coalesce(d.pending_ordered, 0) AS pending_ordered,
+       coalesce(n.used, 0) AS used, coalesce(n.on_hand, 0) AS free
+FROM catalog c
+LEFT JOIN demand d ON d.kind = c.kind AND d.item_id = c.item_id
+LEFT JOIN counts n ON n.kind = c.kind AND n.item_id = c.item_id
+"""

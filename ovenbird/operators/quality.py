@@ -274,10 +274,136 @@ def clean_orders(t: Tables) -> DataFrame:
 
 
 def split_clean_orders(t: Tables, out_dir: str) -> DataFrame:
-    """Write clean orders and quarantined orders (with reasons) under ``out_dir``; returns the verdicts."""
+    """Write clean orders and quarantined orders (with their reasons) as two tables under ``out_dir``.
+
+    Returns the verdicts as read back from both tables.
+    """
     verdicts = clean_orders(t)
-    orders = t.pizza_orders.join(verdicts.withColumnRenamed("order_id", "id"), "id", "inner")
-    written = orders.write.mode("overwrite").partitionBy("clean")
-    written.parquet(f"{out_dir}/order_verdicts.parquet")
-    read = t.spark.read.parquet(f"{out_dir}/order_verdicts.parquet")
-    return read.select(F.col("id").alias("order_id"), "clean", "reasons")
+    orders = t.pizza_orders.join(verdicts.withColumnRenamed("order_id", "id"), "id", "inner").persist()
+    orders.where("clean").drop("clean", "reasons").write.mode("overwrite").parquet(f"{out_dir}/clean_orders.parquet")
+    orders.where("NOT clean").drop("clean").write.mode("overwrite").parquet(f"{out_dir}/quarantined_orders.parquet")
+    orders.unpersist()
+    spark = t.spark
+    kept = spark.read.parquet(f"{out_dir}/clean_orders.parquet").select(
+        F.col("id").alias("order_id"), F.lit(True).alias("clean"), F.array().cast("array<string>").alias("reasons")
+    )
+    held = spark.read.parquet(f"{out_dir}/quarantined_orders.parquet").select(
+        F.col("id").alias("order_id"), F.lit(False).alias("clean"), "reasons"
+    )
+    return kept.unionByName(held)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the checks above, generated from the same rule tables.
+
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS \"table\", 'not_null' AS rule, '{column}' AS \"column\", "
+    f"CAST({_first_col(table)} AS VARCHAR) AS key FROM {table} WHERE {column} IS NULL"
+    for table, cols in REQUIRED_COLUMNS.items()
+    for column in cols
+)
+
+CHECK_STATUS_ENUM_SQL = """
+SELECT 'pizza_orders' AS "table", 'enum' AS rule, 'delivery_status' AS "column", CAST(id AS VARCHAR) AS key,
+       delivery_status AS value
+FROM pizza_orders WHERE delivery_status NOT IN ('delivered', 'not delivered')
+"""
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS \"table\", 'foreign_key' AS rule, '{column}' AS \"column\", "
+    f"CAST({_first_col(table)} AS VARCHAR) AS key, {column} AS value FROM {table} "
+    f"WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT id FROM {parent} WHERE id IS NOT NULL)"
+    for table, column, parent in FOREIGN_KEYS
+)
+
+CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS \"table\", CASE WHEN id IS NULL THEN 'null_key' ELSE 'repeated_key' END AS rule, "
+    f"CAST(id AS VARCHAR) AS key, count(*) AS rows FROM {table} GROUP BY id HAVING id IS NULL OR count(*) > 1"
+    for table in KEYED_TABLES
+)
+
+_LINE_COUNTS_CTE = """
+d AS (SELECT order_id, count(*) AS n FROM order_doughs GROUP BY order_id),
+i AS (SELECT order_id, count(*) AS n, count(DISTINCT ingredient_id) AS k FROM order_ingredients GROUP BY order_id),
+shape AS (
+    SELECT o.id AS order_id, CAST(coalesce(d.n, 0) AS INTEGER) AS dough_lines,
+           CAST(coalesce(i.n, 0) AS INTEGER) AS ingredient_lines, CAST(coalesce(i.k, 0) AS INTEGER) AS distinct_ingredients
+    FROM pizza_orders o LEFT JOIN d ON d.order_id = o.id LEFT JOIN i ON i.order_id = o.id
+)"""
+
+CHECK_ORDER_SHAPE_SQL = f"""
+WITH {_LINE_COUNTS_CTE}
+SELECT * FROM shape WHERE dough_lines <> 1 OR distinct_ingredients NOT BETWEEN 2 AND 6
+"""
+
+AUDIT_FULFILMENT_SQL = """
+WITH o AS (SELECT id AS order_id, pizza_id, delivery_status FROM pizza_orders),
+served AS (SELECT order_id, pizza_id FROM o WHERE delivery_status = 'delivered' AND pizza_id IS NOT NULL),
+od AS (SELECT order_id, count(*) AS n, min(dough_id) AS dough_id FROM order_doughs GROUP BY order_id),
+pd AS (
+    SELECT pizza_id, count(*) AS n, min(dough_id) AS dough_id
+    FROM (SELECT DISTINCT pizza_id, id, dough_id FROM stock_doughs WHERE pizza_id IS NOT NULL) x GROUP BY pizza_id
+),
+asked AS (SELECT order_id, ingredient_id, count(*) AS asked FROM order_ingredients GROUP BY 1, 2),
+used AS (
+    SELECT pizza_id, ingredient_id, count(DISTINCT id) AS used FROM stock_ingredients WHERE pizza_id IS NOT NULL GROUP BY 1, 2
+),
+pairs AS (
+    SELECT s.order_id, a.ingredient_id, a.asked, 0 AS used FROM served s JOIN asked a ON a.order_id = s.order_id
+    UNION ALL
+    SELECT s.order_id, u.ingredient_id, 0, u.used FROM served s JOIN used u ON u.pizza_id = s.pizza_id
+),
+per AS (SELECT order_id, ingredient_id, sum(asked) AS asked, sum(used) AS used FROM pairs GROUP BY 1, 2),
+agg AS (
+    SELECT order_id, max(CASE WHEN used > asked THEN 1 ELSE 0 END) AS unordered,
+           sum(greatest(asked - used, 0)) AS skipped
+    FROM per GROUP BY order_id
+),
+shared AS (SELECT pizza_id FROM o WHERE pizza_id IS NOT NULL GROUP BY pizza_id HAVING count(*) > 1)
+SELECT order_id, pizza_id, 'status_pizza' AS rule FROM o
+WHERE (delivery_status = 'delivered' AND pizza_id IS NULL)
+   OR (pizza_id IS NOT NULL AND (delivery_status IS NULL OR delivery_status <> 'delivered'))
+UNION ALL
+SELECT order_id, pizza_id, 'pizza_shared' FROM o WHERE pizza_id IN (SELECT pizza_id FROM shared)
+UNION ALL
+SELECT s.order_id, s.pizza_id, 'dough' FROM served s
+LEFT JOIN od ON od.order_id = s.order_id LEFT JOIN pd ON pd.pizza_id = s.pizza_id
+WHERE NOT (coalesce(od.n, 0) = 1 AND coalesce(pd.n, 0) = 1 AND coalesce(pd.dough_id = od.dough_id, false))
+UNION ALL
+SELECT s.order_id, s.pizza_id, 'unordered' FROM served s JOIN agg ON agg.order_id = s.order_id WHERE agg.unordered = 1
+UNION ALL
+SELECT s.order_id, s.pizza_id, 'skipped' FROM served s JOIN agg ON agg.order_id = s.order_id WHERE agg.skipped > 2
+UNION ALL
+SELECT NULL, id, 'no_order' FROM pizzas WHERE id NOT IN (SELECT pizza_id FROM o WHERE pizza_id IS NOT NULL)
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH v AS (
+    SELECT "table", rule, "column" FROM ({CHECK_NOT_NULL_SQL}) a
+    UNION ALL SELECT "table", rule, "column" FROM ({CHECK_STATUS_ENUM_SQL}) b
+    UNION ALL SELECT "table", rule, "column" FROM ({CHECK_FOREIGN_KEYS_SQL}) c
+    UNION ALL SELECT "table", rule, 'id' FROM ({CHECK_PRIMARY_KEYS_SQL}) d
+    UNION ALL SELECT 'pizza_orders', 'order_shape', NULL FROM ({CHECK_ORDER_SHAPE_SQL}) e
+    UNION ALL SELECT 'pizza_orders', rule, NULL FROM ({AUDIT_FULFILMENT_SQL}) f
+)
+SELECT "table", rule, "column", count(*) AS violations FROM v GROUP BY 1, 2, 3
+"""
+
+CLEAN_ORDERS_SQL = """
+WITH d AS (
+    SELECT l.order_id, count(*) AS n, bool_and(g.id IS NOT NULL) AS known
+    FROM order_doughs l LEFT JOIN doughs g ON g.id = l.dough_id GROUP BY l.order_id
+),
+bad AS (SELECT DISTINCT order_id FROM order_ingredients WHERE ingredient_id NOT IN (SELECT id FROM ingredients)),
+r AS (
+    SELECT o.id AS order_id, list_sort(list_filter([
+        CASE WHEN o.client_id NOT IN (SELECT id FROM patrons WHERE id IS NOT NULL) THEN 'client' END,
+        CASE WHEN o.created_at IS NULL THEN 'created_at' END,
+        CASE WHEN NOT (coalesce(d.n, 0) = 1 AND coalesce(d.known, false)) THEN 'dough' END,
+        CASE WHEN o.id IN (SELECT order_id FROM bad) THEN 'ingredient' END,
+        CASE WHEN o.delivery_status NOT IN ('delivered', 'not delivered') THEN 'status' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+    FROM pizza_orders o LEFT JOIN d ON d.order_id = o.id
+)
+SELECT order_id, len(reasons) = 0 AS clean, reasons FROM r
+"""

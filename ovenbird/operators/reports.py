@@ -417,3 +417,249 @@ def late_requests(t: Tables, max_lag_seconds: float = 600.0) -> DataFrame:
     r = t.order_requests.where(F.col("created_at").isNotNull()).select("request_id", "received_at", "created_at").distinct()
     lag = X.seconds_between("created_at", "received_at")
     return r.withColumn("lag_seconds", lag).where(F.col("lag_seconds") > F.lit(max_lag_seconds))
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# Plain SQL statements of the reports above, over views named like the shop tables.  Tests run
+# them in a second engine and compare the rows with the DataFrame results.
+
+_UTC_DAY = "CAST(timezone('UTC', {c}) AS DATE)"
+_LABEL = (
+    "CASE WHEN delivery_status IS NULL THEN 'pending' "
+    "WHEN delivery_status IN ('delivered', 'not delivered') THEN delivery_status ELSE 'invalid' END"
+)
+_CLIENT_NAME = "CASE WHEN p.surname IS NULL THEN trim(p.name) ELSE trim(p.name) || ' ' || trim(p.surname) END"
+
+_USAGE_CTE = """
+served AS (SELECT id AS order_id, pizza_id FROM pizza_orders WHERE delivery_status = 'delivered' AND pizza_id IS NOT NULL),
+asked AS (SELECT order_id, ingredient_id, count(*) AS asked FROM order_ingredients GROUP BY order_id, ingredient_id),
+used AS (
+    SELECT pizza_id, ingredient_id, count(DISTINCT id) AS used
+    FROM stock_ingredients WHERE pizza_id IS NOT NULL GROUP BY pizza_id, ingredient_id
+),
+short AS (
+    SELECT DISTINCT s.order_id FROM served s
+    JOIN asked a ON a.order_id = s.order_id
+    LEFT JOIN used u ON u.pizza_id = s.pizza_id AND u.ingredient_id = a.ingredient_id
+    WHERE coalesce(u.used, 0) < a.asked
+),
+o AS (
+    SELECT p.*, coalesce(p.delivery_status = 'delivered' AND p.pizza_id IS NOT NULL
+                         AND p.id NOT IN (SELECT order_id FROM short), false) AS perfect
+    FROM pizza_orders p
+)"""
+
+_KPI_COLUMNS = """
+    count(*) AS total,
+    count(*) FILTER (WHERE delivery_status IS NULL) AS pending,
+    count(*) FILTER (WHERE delivery_status = 'delivered') AS delivered,
+    count(*) FILTER (WHERE delivery_status = 'not delivered') AS not_delivered,
+    count(*) FILTER (WHERE delivery_status NOT IN ('delivered', 'not delivered')) AS invalid,
+    count(*) FILTER (WHERE perfect) AS perfect"""
+
+_RATES = (
+    "CAST(delivered AS DOUBLE) / nullif(delivered + not_delivered, 0) AS delivery_rate, "
+    "CAST(perfect AS DOUBLE) / nullif(delivered, 0) AS perfect_rate"
+)
+
+ORDER_KPIS_SQL = f"""
+WITH {_USAGE_CTE},
+k AS (SELECT {_KPI_COLUMNS} FROM o)
+SELECT *, {_RATES} FROM k
+"""
+
+DAILY_KPIS_SQL = f"""
+WITH {_USAGE_CTE},
+k AS (SELECT {_UTC_DAY.format(c="created_at")} AS day, {_KPI_COLUMNS} FROM o GROUP BY 1)
+SELECT *, {_RATES} FROM k
+"""
+
+KPIS_BY_DOUGH_SQL = f"""
+WITH {_USAGE_CTE},
+d AS (SELECT order_id, CASE WHEN count(*) = 1 THEN min(dough_id) END AS dough_id FROM order_doughs GROUP BY order_id),
+k AS (SELECT d.dough_id, {_KPI_COLUMNS} FROM o LEFT JOIN d ON d.order_id = o.id GROUP BY 1)
+SELECT *, {_RATES} FROM k
+"""
+
+DISPATCH_LATENCY_SQL = """
+WITH l AS (
+    SELECT delivery_status, (epoch_us(dispatched_at) - epoch_us(created_at)) / 1e6 AS s
+    FROM pizza_orders
+    WHERE delivery_status IN ('delivered', 'not delivered') AND created_at IS NOT NULL AND dispatched_at IS NOT NULL
+)
+SELECT delivery_status, count(*) AS orders, avg(s) AS mean_s, quantile_cont(s, 0.5) AS median_s,
+       quantile_cont(s, 0.95) AS p95_s, max(s) AS max_s
+FROM l GROUP BY delivery_status
+"""
+
+ORDERS_OVER_TIME_SQL = f"""
+SELECT {_UTC_DAY.format(c="created_at")} AS day, {_LABEL} AS status, count(*) AS orders
+FROM pizza_orders WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_ORDER_PROFILE_SQL = """
+SELECT isodow(timezone('UTC', created_at)) AS weekday, hour(timezone('UTC', created_at)) AS hour, count(*) AS orders
+FROM pizza_orders WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
+INGREDIENT_TREND_SQL = f"""
+SELECT CAST(date_trunc('week', {_UTC_DAY.format(c="o.created_at")}) AS DATE) AS week, l.ingredient_id, count(*) AS units
+FROM order_ingredients l
+JOIN pizza_orders o ON o.id = l.order_id
+JOIN ingredients g ON g.id = l.ingredient_id
+WHERE o.created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CLIENT_ORDER_STATS_SQL = """
+SELECT p.id AS client_id, count(o.id) AS orders,
+       count(o.id) FILTER (WHERE o.delivery_status = 'delivered') AS delivered,
+       min(o.created_at) AS first_order_at, max(o.created_at) AS last_order_at
+FROM patrons p LEFT JOIN pizza_orders o ON o.client_id = p.id
+GROUP BY p.id
+"""
+
+TOP_CLIENTS_SQL = """
+SELECT row_number() OVER (ORDER BY orders DESC, client_id) AS rank, client_id, orders
+FROM (SELECT client_id, count(*) AS orders FROM pizza_orders GROUP BY client_id) c
+QUALIFY rank <= 10
+"""
+
+CLIENT_COHORTS_SQL = f"""
+WITH m AS (
+    SELECT DISTINCT client_id, date_trunc('month', {_UTC_DAY.format(c="created_at")}) AS month
+    FROM pizza_orders WHERE created_at IS NOT NULL
+),
+f AS (SELECT client_id, min(month) AS cohort FROM m GROUP BY client_id)
+SELECT CAST(f.cohort AS DATE) AS cohort_month,
+       CAST((year(m.month) - year(f.cohort)) * 12 + month(m.month) - month(f.cohort) AS INTEGER) AS month_offset,
+       count(*) AS clients
+FROM m JOIN f ON f.client_id = m.client_id
+GROUP BY 1, 2
+"""
+
+PENDING_ORDERS_SQL = """
+SELECT id AS order_id, client_id, created_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(created_at)) / 1e6) AS BIGINT) AS age_seconds
+FROM pizza_orders WHERE delivery_status IS NULL
+"""
+
+_ORDER_LISTS_CTE = """
+d AS (SELECT order_id, list(dough_id ORDER BY dough_id) AS dough_ids FROM order_doughs GROUP BY order_id),
+i AS (
+    SELECT l.order_id,
+           list(l.ingredient_id ORDER BY l.ingredient_id, g.name) AS ingredient_ids,
+           list(g.name ORDER BY l.ingredient_id, g.name) FILTER (WHERE g.name IS NOT NULL) AS ingredient_names
+    FROM order_ingredients l LEFT JOIN ingredients g ON g.id = l.ingredient_id
+    GROUP BY l.order_id
+)"""
+
+ORDER_DETAILS_SQL = f"""
+WITH {_ORDER_LISTS_CTE}
+SELECT o.id AS order_id, o.client_id, CASE WHEN p.id IS NULL THEN NULL ELSE {_CLIENT_NAME} END AS client_name,
+       o.delivery_status, o.created_at, o.dispatched_at,
+       coalesce(d.dough_ids, CAST([] AS BIGINT[])) AS dough_ids,
+       coalesce(i.ingredient_ids, CAST([] AS BIGINT[])) AS ingredient_ids,
+       coalesce(i.ingredient_names, CAST([] AS VARCHAR[])) AS ingredient_names
+FROM pizza_orders o
+LEFT JOIN patrons p ON p.id = o.client_id
+LEFT JOIN d ON d.order_id = o.id
+LEFT JOIN i ON i.order_id = o.id
+"""
+
+ORDER_INGREDIENT_LISTS_SQL = f"""
+WITH {_ORDER_LISTS_CTE}
+SELECT o.id AS order_id, coalesce(i.ingredient_ids, CAST([] AS BIGINT[])) AS ingredient_ids,
+       CAST(len(coalesce(i.ingredient_ids, CAST([] AS BIGINT[]))) AS INTEGER) AS n_units
+FROM pizza_orders o LEFT JOIN i ON i.order_id = o.id
+"""
+
+ORDER_LOG_SQL = f"""
+WITH {_ORDER_LISTS_CTE}
+SELECT o.id AS order_id,
+       'Client with id ' || CAST(o.client_id AS VARCHAR) || ' just ordered a pizza! (Dough: '
+       || array_to_string(coalesce(d.dough_ids, CAST([] AS BIGINT[])), ',') || '; Ingredients: '
+       || array_to_string(coalesce(i.ingredient_ids, CAST([] AS BIGINT[])), ',') || ')' AS message
+FROM pizza_orders o LEFT JOIN d ON d.order_id = o.id LEFT JOIN i ON i.order_id = o.id
+"""
+
+LATEST_ORDERS_SQL = """
+SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC) AS rank,
+       id AS order_id, client_id, created_at, delivery_status
+FROM pizza_orders QUALIFY rank <= 20
+"""
+
+CLIENT_ORDER_LOOKUP_SQL = """
+SELECT id AS order_id, created_at, delivery_status, pizza_id FROM pizza_orders WHERE client_id = 1
+"""
+
+LATE_REQUESTS_SQL = """
+SELECT DISTINCT request_id, received_at, created_at, (epoch_us(received_at) - epoch_us(created_at)) / 1e6 AS lag_seconds
+FROM order_requests
+WHERE created_at IS NOT NULL AND (epoch_us(received_at) - epoch_us(created_at)) / 1e6 > 600
+"""
+
+PIZZA_CONTENTS_SQL = """
+WITH o AS (SELECT pizza_id, count(*) AS n, min(id) AS order_id FROM pizza_orders WHERE pizza_id IS NOT NULL GROUP BY pizza_id),
+d AS (
+    SELECT pizza_id, list(id ORDER BY id) AS ids
+    FROM (SELECT DISTINCT pizza_id, id FROM stock_doughs WHERE pizza_id IS NOT NULL) x GROUP BY pizza_id
+),
+i AS (
+    SELECT pizza_id, list(id ORDER BY id) AS ids, list(ingredient_id ORDER BY ingredient_id) AS ings
+    FROM (SELECT DISTINCT pizza_id, id, ingredient_id FROM stock_ingredients WHERE pizza_id IS NOT NULL) x GROUP BY pizza_id
+)
+SELECT z.id AS pizza_id, o.order_id, CAST(coalesce(o.n, 0) AS INTEGER) AS n_orders,
+       coalesce(d.ids, CAST([] AS BIGINT[])) AS dough_unit_ids,
+       coalesce(i.ids, CAST([] AS BIGINT[])) AS ingredient_unit_ids,
+       coalesce(i.ings, CAST([] AS BIGINT[])) AS ingredient_ids
+FROM pizzas z LEFT JOIN o ON o.pizza_id = z.id LEFT JOIN d ON d.pizza_id = z.id LEFT JOIN i ON i.pizza_id = z.id
+"""
+
+SKIPPED_INGREDIENTS_SQL = f"""
+WITH {_USAGE_CTE}
+SELECT s.order_id, a.ingredient_id, CAST(a.asked - coalesce(u.used, 0) AS INTEGER) AS skipped
+FROM served s JOIN asked a ON a.order_id = s.order_id
+LEFT JOIN used u ON u.pizza_id = s.pizza_id AND u.ingredient_id = a.ingredient_id
+WHERE a.asked > coalesce(u.used, 0)
+"""
+
+STOCK_RECONCILIATION_SQL = f"""
+WITH {_USAGE_CTE},
+pairs AS (
+    SELECT s.order_id, a.ingredient_id, a.asked, 0 AS used FROM served s JOIN asked a ON a.order_id = s.order_id
+    UNION ALL
+    SELECT s.order_id, u.ingredient_id, 0 AS asked, u.used FROM served s JOIN used u ON u.pizza_id = s.pizza_id
+),
+per AS (SELECT order_id, ingredient_id, sum(asked) AS asked, sum(used) AS used FROM pairs GROUP BY 1, 2)
+SELECT g.id AS ingredient_id, coalesce(sum(per.asked), 0) AS asked, coalesce(sum(per.used), 0) AS used,
+       coalesce(sum(greatest(per.asked - per.used, 0)), 0) AS skipped,
+       coalesce(sum(greatest(per.used - per.asked, 0)), 0) AS extra
+FROM ingredients g LEFT JOIN per ON per.ingredient_id = g.id
+GROUP BY g.id
+"""
+
+TARGET_RECOMMENDATION_SQL = f"""
+WITH span AS (
+    SELECT min({_UTC_DAY.format(c="created_at")}) AS d0, max({_UTC_DAY.format(c="created_at")}) AS d1
+    FROM pizza_orders WHERE created_at IS NOT NULL
+),
+days AS (SELECT CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM span),
+catalog AS (SELECT 'dough' AS kind, id AS item_id FROM doughs UNION ALL SELECT 'ingredient', id FROM ingredients),
+lines AS (
+    SELECT 'dough' AS kind, dough_id AS item_id, order_id FROM order_doughs
+    UNION ALL
+    SELECT 'ingredient', ingredient_id, order_id FROM order_ingredients
+),
+per AS (
+    SELECT l.kind, l.item_id, {_UTC_DAY.format(c="o.created_at")} AS day, count(*) AS units
+    FROM lines l JOIN pizza_orders o ON o.id = l.order_id WHERE o.created_at IS NOT NULL GROUP BY 1, 2, 3
+),
+grid AS (
+    SELECT c.kind, c.item_id, d.day, coalesce(p.units, 0) AS units
+    FROM catalog c CROSS JOIN days d
+    LEFT JOIN per p ON p.kind = c.kind AND p.item_id = c.item_id AND p.day = d.day
+)
+SELECT kind, item_id, quantile_cont(units, 0.95) AS p95_daily, CAST(ceil(quantile_cont(units, 0.95)) AS BIGINT) AS target
+FROM grid GROUP BY kind, item_id
+"""

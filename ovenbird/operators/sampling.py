@@ -44,3 +44,24 @@ def sample_stock_units(t: Tables, lo: int = 2, hi: int = 6, seed: int = 42) -> D
     """A random number of stock units per ingredient for a physical count audit."""
     units = t.stock_ingredients.select("ingredient_id", F.col("id").alias("unit_id"))
     return sample_per_group(units, "ingredient_id", "unit_id", lo, hi, seed)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# u(text) = first 8 hex digits of md5(text) as an unsigned integer, divided by 2^32.
+
+SAMPLE_ORDERS_SQL = """
+SELECT id AS order_id, CAST(('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 AS u
+FROM pizza_orders ORDER BY u, id LIMIT 100
+"""
+
+SAMPLE_STOCK_UNITS_SQL = """
+WITH u AS (
+    SELECT DISTINCT ingredient_id, id AS unit_id,
+           CAST(('0x' || substr(md5('42:' || CAST(ingredient_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 AS ug,
+           CAST(('0x' || substr(md5('42:' || CAST(ingredient_id AS VARCHAR) || ':' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT)
+               / 4294967296.0 AS ur
+    FROM stock_ingredients
+)
+SELECT ingredient_id, unit_id FROM u
+QUALIFY row_number() OVER (PARTITION BY ingredient_id ORDER BY ur, unit_id) <= CAST(floor(ug * 5 + 2) AS INTEGER)
+"""

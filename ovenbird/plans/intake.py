@@ -108,3 +108,29 @@ def ingest_orders(t: Tables, out_dir: str, requests: DataFrame | None = None) ->
     return t.spark.read.parquet(f"{out_dir}/intake_decisions.parquet").select(
         "request_id", "order_id", "accepted", "reason", "n_lines"
     )
+
+
+# Reference SQL of intake over the whole request table.
+INTAKE_ORDERS_SQL = """
+WITH r AS (
+    SELECT * FROM order_requests
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, created_at NULLS FIRST, client_id NULLS FIRST,
+                                                                 dough_id NULLS FIRST) = 1
+),
+cat AS (SELECT list(id) AS ids FROM ingredients),
+v AS (
+    SELECT r.request_id, r.received_at, r.ingredient_ids,
+           CASE WHEN r.client_id IS NULL OR r.client_id NOT IN (SELECT id FROM patrons WHERE id IS NOT NULL) THEN 'client'
+                WHEN r.dough_id IS NULL OR r.dough_id NOT IN (SELECT id FROM doughs) THEN 'dough'
+                WHEN len(list_filter(coalesce(r.ingredient_ids, CAST([] AS BIGINT[])),
+                                     lambda x: x IS NULL OR NOT list_contains(cat.ids, x))) > 0 THEN 'ingredient'
+           END AS reason
+    FROM r, cat
+)
+SELECT request_id,
+       CASE WHEN reason IS NULL THEN (SELECT max(id) FROM pizza_orders)
+            + row_number() OVER (PARTITION BY reason IS NULL ORDER BY received_at, request_id) END AS order_id,
+       reason IS NULL AS accepted, reason,
+       CAST(CASE WHEN reason IS NULL THEN coalesce(len(ingredient_ids), 0) ELSE 0 END AS INTEGER) AS n_lines
+FROM v
+"""

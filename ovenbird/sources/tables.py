@@ -101,3 +101,7 @@ def load_shop_tables(spark: SparkSession, folder: str, publish: bool = True) ->
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# Reference SQL of the loading report: row counts of every shop table.
+LOAD_SHOP_TABLES_SQL = "\nUNION ALL\n".join(f"SELECT '{n}' AS \"table\", count(*) AS rows FROM {n}" for n in SHOP_TABLES)
