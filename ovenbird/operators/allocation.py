@@ -71,6 +71,7 @@ class Allocation:
     pending: int
     buckets: int
     rounds: int
+    rows_per_bucket: int = ROWS_PER_BUCKET
 
 
 def _pending(t: Tables) -> DataFrame:
@@ -110,14 +111,25 @@ def _round(lines: DataFrame, max_missing: int, buckets: int) -> DataFrame:
     return x.withColumn("prev_accepted", F.col("accepted")).withColumn("accepted", accept)
 
 
-def allocate(t: Tables, max_missing: int = 2, max_rounds: int | None = None) -> Allocation:
-    """Decide every pending order against current free stock, as orders compete first come, first served."""
+def allocate(
+    t: Tables, max_missing: int = 2, max_rounds: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
+) -> Allocation:
+    """Decide every pending order against current free stock, as orders compete first come, first served.
+
+    ``rows_per_bucket`` bounds the orders per (item, serving range) task of the running totals.
+    """
     spark = t.spark
     checkpoint_root(spark)
     pending = _pending(t)
     n_pending = pending.count()
     ranked = dense_positions(
-        pending.withColumn("_key", serve_key("created_at")), [], "_key", ["order_id"], "serve_rank", n_rows=n_pending
+        pending.withColumn("_key", serve_key("created_at")),
+        [],
+        "_key",
+        ["order_id"],
+        "serve_rank",
+        n_rows=n_pending,
+        rows_per_bucket=rows_per_bucket,
     ).drop("_key")
 
     ids = pending.select("order_id")
@@ -144,7 +156,7 @@ def allocate(t: Tables, max_missing: int = 2, max_rounds: int | None = None) ->
         "order_id", F.lit("dough").alias("kind"), F.col("dough_id").alias("item_id"), F.lit(1).cast("long").alias("need")
     )
     units = union_all([free_units(t, "dough"), free_units(t, "ingredient")])
-    buckets = choose_buckets(n_pending, ROWS_PER_BUCKET)
+    buckets = choose_buckets(n_pending, rows_per_bucket)
     lines = (
         dough_lines.unionByName(ingredient_lines)
         .join(orders.select("order_id", "serve_rank", "wellformed"), "order_id", "inner")
@@ -197,7 +209,7 @@ def allocate(t: Tables, max_missing: int = 2, max_rounds: int | None = None) ->
         .withColumn("delivery_status", F.when(F.col("accepted"), F.lit(DELIVERED)).otherwise(F.lit(NOT_DELIVERED)))
         .drop("dough_short")
     )
-    return Allocation(decided, lines, units, n_pending, buckets, rounds)
+    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket)
 
 
 # ---------------------------------------------------------------------------- derived results
@@ -218,7 +230,7 @@ def assign_units(a: Allocation) -> DataFrame:
     takes = a.lines.where(F.col("take") > 0).select(
         "order_id", "kind", "item_id", F.explode(F.sequence(F.col("before") + 1, F.col("before") + F.col("take"))).alias("_pos")
     )
-    ranked = dense_positions(a.units, ["kind", "item_id"], "unit_id", [], "_pos")
+    ranked = dense_positions(a.units, ["kind", "item_id"], "unit_id", [], "_pos", rows_per_bucket=a.rows_per_bucket)
     return takes.join(ranked, ["kind", "item_id", "_pos"], "inner").select("kind", "unit_id", "order_id")
 
 
