@@ -384,3 +384,18 @@ FROM catalog c
 LEFT JOIN demand d ON d.kind = c.kind AND d.item_id = c.item_id
 LEFT JOIN counts n ON n.kind = c.kind AND n.item_id = c.item_id
 """
+
+
+def free_stock(stock: DataFrame) -> DataFrame:
+    """Units not yet used by any pizza."""
+    return stock.where(F.col("pizza_id").isNull())
+
+
+def join_targets_to_stock(targets: DataFrame, stock: DataFrame, item: str) -> DataFrame:
+    """Targets with their free units counted per item (zero when none), counting before joining.
+
+    The free-stock test is applied to the stock before the outer join: applied after it, items
+    whose units are all used - the ones most in need of supply - would disappear.
+    """
+    counts = free_stock(stock).groupBy(item).agg(F.countDistinct("id").alias("on_hand"))
+    return targets.join(counts, item, "left").withColumn("on_hand", F.coalesce("on_hand", F.lit(0)).cast("long"))

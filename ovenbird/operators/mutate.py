@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ranking import dense_positions
+from ..schemas import SCHEMAS
+
 AS_DOCUMENTED = "as_documented"
 AS_CODED = "as_coded"
 
@@ -70,3 +73,49 @@ def apply_status_changes(orders: DataFrame, changes: DataFrame, now, mode: str =
             for c in orders.columns
         ]
     )
+
+
+# Column defaults of the shop tables: creation times default to the time of the write, supply
+# targets to 10 units per dough and 12 units per ingredient.
+DEFAULT_NOW_COLUMNS = {"pizzas": ("created_at",), "pizza_orders": ("created_at",)}
+DEFAULT_QUANTITIES = {"supply_doughs": 10, "supply_ingredients": 12}
+
+
+def apply_defaults(df: DataFrame, table: str, now) -> DataFrame:
+    """Add the table's omitted columns with their defaults; a column given as null stays null."""
+    schema = SCHEMAS[table]
+    out = df
+    for field in schema.fields:
+        if field.name in df.columns:
+            continue
+        if field.name in DEFAULT_NOW_COLUMNS.get(table, ()):
+            value = F.lit(now).cast("timestamp")
+        elif field.name == "quantity" and table in DEFAULT_QUANTITIES:
+            value = F.lit(DEFAULT_QUANTITIES[table]).cast("int")
+        else:
+            value = F.lit(None).cast(field.dataType)
+        out = out.withColumn(field.name, value)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def assign_ids(new: DataFrame, existing: DataFrame, order_by: str, tie: str | None = None, id_col: str = "id") -> DataFrame:
+    """Give new rows increasing ids above the largest existing id, in ``order_by`` order (then ``tie``).
+
+    Positions come from the range-split ranking, so the numbering is spread over many tasks.
+    """
+    top = existing.agg(F.max(id_col)).first()[0] or 0
+    keyed = new.withColumn("_id_key", F.col(order_by).cast("double") if order_by != "_id_key" else F.col(order_by))
+    ranked = dense_positions(keyed, [], "_id_key", [tie] if tie else [], "_id_pos")
+    return ranked.withColumn(id_col, (F.lit(top) + F.col("_id_pos")).cast("long")).drop("_id_key", "_id_pos")
+
+
+def filter_project(df: DataFrame, where: dict | None = None, cols: dict | list | None = None) -> DataFrame:
+    """Equality filter (``{column: value}``; None matches null) followed by a column choice or renaming."""
+    out = df
+    for c, v in (where or {}).items():
+        out = out.where(F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
+    if isinstance(cols, dict):
+        return out.select(*[F.col(src).alias(dst) for src, dst in cols.items()])
+    if cols:
+        return out.select(*cols)
+    return out

@@ -663,3 +663,13 @@ grid AS (
 SELECT kind, item_id, quantile_cont(units, 0.95) AS p95_daily, CAST(ceil(quantile_cont(units, 0.95)) AS BIGINT) AS target
 FROM grid GROUP BY kind, item_id
 """
+
+
+def collect_ingredients(lines: DataFrame) -> DataFrame:
+    """Fold ingredient lines into one ascending list per order: (order_id, ingredient_ids)."""
+    return lines.groupBy("order_id").agg(F.sort_array(F.collect_list("ingredient_id")).alias("ingredient_ids"))
+
+
+def explode_order_lines(df: DataFrame, list_col: str = "ingredient_ids") -> DataFrame:
+    """One (order_id, ingredient_id) row per list element; null or empty lists give none."""
+    return df.select("order_id", F.explode(list_col).alias("ingredient_id"))

@@ -52,24 +52,34 @@ def read_table(spark, folder: str, name: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def overlay(t: Tables, run_dir: str) -> Tables:
-    """The tables as they are after a run whose changes lie in ``run_dir``."""
+def overlay(t: Tables, run_dir: str, before: int | None = None, column: str = "step") -> Tables:
+    """The tables as they are after the changes written in ``run_dir``.
+
+    Added rows are appended first, then changed rows replace the columns they carry, matched by
+    ``id``.  With ``before``, only partitions ``column < before`` are applied (the state a later
+    step of a stream starts from); every id is changed at most once, because decisions and used
+    units are final.
+    """
     spark = t.spark
     new = {}
     for name, schema in SCHEMAS.items():
         df = t[name]
         changed_path = table_path(run_dir, f"{name}_changed")
         added_path = table_path(run_dir, f"{name}_added")
+        if exists(spark, added_path):
+            added = spark.read.parquet(added_path)
+            if before is not None:
+                added = added.where(F.col(column) < before)
+            df = df.unionByName(added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         if exists(spark, changed_path):
             ch = spark.read.parquet(changed_path)
-            cols = [c for c in ch.columns if c != "id" and c != "batch_id"]
+            if before is not None:
+                ch = ch.where(F.col(column) < before)
+            cols = [c for c in ch.columns if c not in ("id", "batch_id", column)]
             renamed = ch.select("id", *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_hit", F.lit(True))
             df = df.join(renamed, "id", "left").select(
                 *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]
             )
-        if exists(spark, added_path):
-            df = df.unionByName(spark.read.parquet(added_path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         if df is not t[name]:
             new[name] = df
     return t.with_tables(**new)
-
