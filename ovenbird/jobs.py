@@ -82,6 +82,14 @@ def target_recommendation(spark, folder):
     return reports.target_recommendation(_t(spark, folder))
 
 
+def days_of_cover(spark, folder):
+    return reports.days_of_cover(_t(spark, folder), days=28)
+
+
+def dispatch_sla(spark, folder):
+    return reports.dispatch_sla(_t(spark, folder), within_seconds=1800.0)
+
+
 def demand_forecast(spark, folder):
     return forecast.demand_forecast(_t(spark, folder))
 

@@ -14,7 +14,7 @@ from ..functions import expressions as X
 from ..functions.ranking import dense_positions
 from ..schemas import DELIVERED, KINDS, NOT_DELIVERED
 from ..sources.tables import Tables
-from .inventory import union_all
+from .inventory import union_all, unit_counts
 from .quality import ingredient_usage, perfect_orders
 
 def empty_longs():
@@ -673,3 +673,89 @@ def collect_ingredients(lines: DataFrame) -> DataFrame:
 def explode_order_lines(df: DataFrame, list_col: str = "ingredient_ids") -> DataFrame:
     """One (order_id, ingredient_id) row per list element; null or empty lists give none."""
     return df.select("order_id", F.explode(list_col).alias("ingredient_id"))
+
+
+# ---------------------------------------------------------------------------- planning and service level
+
+def days_of_cover(t: Tables, days: int = 28) -> DataFrame:
+    """How many days current free stock lasts at recent demand, per catalog item.
+
+    avg_daily_units is the item's ordered units over the last ``days`` UTC days of order history
+    (ending on the last order date) divided by ``days``; days_of_cover = free / avg_daily_units,
+    null when there was no demand.
+    """
+    last = t.pizza_orders.where(F.col("created_at").isNotNull()).agg(F.max(X.utc_day_number("created_at"))).first()[0]
+    if last is None:
+        last = 0
+    recent = daily_item_units(t).withColumn("_dn", F.datediff("day", F.lit("1970-01-01").cast("date")))
+    demand = (
+        recent.where(F.col("_dn") > F.lit(last - days))
+        .groupBy("kind", "item_id")
+        .agg((F.sum("units") / F.lit(float(days))).alias("avg_daily_units"))
+    )
+    frames = []
+    for kind, (catalog, *_r) in KINDS.items():
+        frames.append(
+            t[catalog].select(F.lit(kind).alias("kind"), F.col("id").alias("item_id"))
+            .join(unit_counts(t, kind), "item_id", "left")
+            .select("kind", "item_id", F.coalesce("on_hand", F.lit(0)).cast("long").alias("free"))
+        )
+    stock = union_all(frames)
+    avg = F.coalesce(F.col("avg_daily_units"), F.lit(0.0))
+    return stock.join(demand, ["kind", "item_id"], "left").select(
+        "kind",
+        "item_id",
+        "free",
+        avg.alias("avg_daily_units"),
+        F.when(avg > 0, F.col("free") / avg).alias("days_of_cover"),
+    )
+
+
+def dispatch_sla(t: Tables, within_seconds: float = 1800.0) -> DataFrame:
+    """Per UTC day of placement: decided orders with both times, how many were dispatched within
+    ``within_seconds`` (and not before placement), and that share."""
+    lat = _latencies(t).join(
+        t.pizza_orders.select(F.col("id").alias("order_id"), X.utc_date("created_at").alias("day")), "order_id"
+    )
+    ok = (F.col("seconds") >= 0) & (F.col("seconds") <= F.lit(within_seconds))
+    return lat.groupBy("day").agg(
+        F.count(F.lit(1)).cast("long").alias("decided"), F.count_if(ok).cast("long").alias("within_sla")
+    ).withColumn("sla_rate", F.col("within_sla").cast("double") / F.col("decided").cast("double"))
+
+
+DAYS_OF_COVER_SQL = f"""
+WITH last AS (SELECT max({_UTC_DAY.format(c="created_at")}) AS d FROM pizza_orders WHERE created_at IS NOT NULL),
+catalog AS (SELECT 'dough' AS kind, id AS item_id FROM doughs UNION ALL SELECT 'ingredient', id FROM ingredients),
+lines AS (
+    SELECT 'dough' AS kind, dough_id AS item_id, order_id FROM order_doughs
+    UNION ALL
+    SELECT 'ingredient', ingredient_id, order_id FROM order_ingredients
+),
+demand AS (
+    SELECT l.kind, l.item_id, count(*) / 28.0 AS avg_daily_units
+    FROM lines l JOIN pizza_orders o ON o.id = l.order_id, last
+    WHERE o.created_at IS NOT NULL AND {_UTC_DAY.format(c="o.created_at")} > last.d - 28
+    GROUP BY 1, 2
+),
+free AS (
+    SELECT 'dough' AS kind, dough_id AS item_id, count(DISTINCT id) AS free FROM stock_doughs WHERE pizza_id IS NULL GROUP BY 2
+    UNION ALL
+    SELECT 'ingredient', ingredient_id, count(DISTINCT id) FROM stock_ingredients WHERE pizza_id IS NULL GROUP BY 2
+)
+SELECT c.kind, c.item_id, coalesce(f.free, 0) AS free, coalesce(d.avg_daily_units, 0.0) AS avg_daily_units,
+       CASE WHEN coalesce(d.avg_daily_units, 0) > 0 THEN coalesce(f.free, 0) / d.avg_daily_units END AS days_of_cover
+FROM catalog c
+LEFT JOIN demand d ON d.kind = c.kind AND d.item_id = c.item_id
+LEFT JOIN free f ON f.kind = c.kind AND f.item_id = c.item_id
+"""
+
+DISPATCH_SLA_SQL = f"""
+WITH l AS (
+    SELECT {_UTC_DAY.format(c="created_at")} AS day, (epoch_us(dispatched_at) - epoch_us(created_at)) / 1e6 AS s
+    FROM pizza_orders
+    WHERE delivery_status IN ('delivered', 'not delivered') AND created_at IS NOT NULL AND dispatched_at IS NOT NULL
+)
+SELECT day, count(*) AS decided, count(*) FILTER (WHERE s >= 0 AND s <= 1800) AS within_sla,
+       CAST(count(*) FILTER (WHERE s >= 0 AND s <= 1800) AS DOUBLE) / count(*) AS sla_rate
+FROM l GROUP BY day
+"""

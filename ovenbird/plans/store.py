@@ -83,3 +83,17 @@ def overlay(t: Tables, run_dir: str, before: int | None = None, column: str = "s
         if df is not t[name]:
             new[name] = df
     return t.with_tables(**new)
+
+
+def compact(t: Tables, out_folder: str, tables=None) -> Tables:
+    """Write the tables as they are now (base plus applied changes) as a new base version.
+
+    Reading through many change folders adds one join per changed table and run; compacting now
+    and then folds them into plain tables again.  ``out_folder`` must be a new folder: a table is
+    never overwritten while it is being read.
+    """
+    spark = t.spark
+    names = tables or list(SCHEMAS)
+    for name in names:
+        write_table(t[name], out_folder, name)
+    return Tables(spark, out_folder, {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(out_folder, n)) for n in names})

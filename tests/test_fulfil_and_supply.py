@@ -141,3 +141,27 @@ def test_repeated_change_keys_are_rejected(spark):
         update_by_key(orders, changes, "id", ["v"])
     ok = update_by_key(orders, spark.createDataFrame([(1, None)], "id long, v string"), "id", ["v"])
     assert ok.first().v is None
+
+
+def test_compacted_tables_equal_the_overlay(spark, scratch):
+    from ovenbird.plans.store import compact
+
+    done = fulfil(golden_tables(spark), NOW, f"{scratch}/pass")
+    flat = compact(done.tables, f"{scratch}/v2")
+    for name in ("pizza_orders", "pizzas", "stock_doughs", "stock_ingredients", "order_ingredients"):
+        assert sorted(map(tuple, flat[name].collect())) == sorted(map(tuple, done.tables[name].collect()))
+
+
+def test_refresh_merge_twice_gives_the_same_table(spark, data_root, scratch):
+    from ovenbird.operators.reports import order_details
+    from ovenbird.plans.reports_refresh import refresh_order_details, store_order_details
+
+    t = load_tables(spark, os.path.join(data_root, "odd"))
+    changes = t.pizza_orders.where("id % 7 = 0").select("id", F.lit("not delivered").alias("delivery_status"))
+    stored = store_order_details(t, f"{scratch}/stored")
+    once = refresh_order_details(t, stored, changes, NOW, f"{scratch}/m1")
+    twice = refresh_order_details(t, once, changes, NOW, f"{scratch}/m2")
+    assert sorted(map(str, once.collect())) == sorted(map(str, twice.collect()))
+    changed_orders = apply_status_changes(t.pizza_orders, changes, NOW)
+    rebuilt = order_details(t.with_tables(pizza_orders=changed_orders))
+    assert sorted(map(str, once.collect())) == sorted(map(str, rebuilt.select(*once.columns).collect()))

@@ -60,6 +60,8 @@ CASES = {
     "ingredient_trend": (jobs.ingredient_trend, reports.INGREDIENT_TREND_SQL),
     "sample_orders": (jobs.sample_orders, sampling.SAMPLE_ORDERS_SQL),
     "sample_stock_units": (jobs.sample_stock_units, sampling.SAMPLE_STOCK_UNITS_SQL),
+    "days_of_cover": (jobs.days_of_cover, reports.DAYS_OF_COVER_SQL),
+    "dispatch_sla": (jobs.dispatch_sla, reports.DISPATCH_SLA_SQL),
 }
 
 
