@@ -214,10 +214,26 @@ def dispatch_latency(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------------------- time series
 
-def orders_over_time(t: Tables) -> DataFrame:
-    """Order counts per UTC day and status label (the dashboard chart)."""
+def time_bucket(ts, grain: str):
+    """Start of the UTC hour, day, ISO week (Monday) or month holding a timestamp."""
+    if grain == "hour":
+        hours = F.floor(F.unix_micros(X.col(ts)) / F.lit(X.MICROS_PER_HOUR))
+        return F.timestamp_micros((hours * F.lit(X.MICROS_PER_HOUR)).cast("long"))
+    day = X.utc_date(ts)
+    if grain == "day":
+        return day
+    if grain == "week":
+        return X.iso_week_start(day)
+    if grain == "month":
+        return F.trunc(day, "month")
+    raise ValueError(f"unknown grain {grain!r}")
+
+
+def orders_over_time(t: Tables, grain: str = "day") -> DataFrame:
+    """Order counts per UTC time bucket (hour, day, week or month) and status label: the dashboard chart."""
     o = t.pizza_orders.where(F.col("created_at").isNotNull())
-    return o.groupBy(X.utc_date("created_at").alias("day"), X.status_label().alias("status")).agg(
+    name = "day" if grain == "day" else grain
+    return o.groupBy(time_bucket("created_at", grain).alias(name), X.status_label().alias("status")).agg(
         F.count(F.lit(1)).cast("long").alias("orders")
     )
 

@@ -44,19 +44,32 @@ def largest_pizza_id(t: Tables) -> int:
     return out.agg(F.max("p")).first()[0] or 0
 
 
+def create_pizzas(a: Allocation, t: Tables, now) -> DataFrame:
+    """One new pizza per delivered order: (order_id, pizza_id, created_at).
+
+    Pizza ids continue above every pizza id known anywhere, in serving order.
+    """
+    top = largest_pizza_id(t)
+    return pizza_numbers(a).select(
+        "order_id", (F.lit(top) + F.col("pizza_no")).cast("long").alias("pizza_id"), F.lit(now).cast("timestamp").alias("created_at")
+    )
+
+
+def settle_orders(a: Allocation, pizzas: DataFrame, now) -> DataFrame:
+    """New status, pizza link and dispatch time of every order decided by the allocation."""
+    return a.orders.join(pizzas.select("order_id", "pizza_id"), "order_id", "left").select(
+        F.col("order_id").alias("id"), "delivery_status", "pizza_id", F.lit(now).cast("timestamp").alias("dispatched_at")
+    )
+
+
 def fulfilment_changes(t: Tables, now, max_missing: int = 2) -> tuple[Allocation, dict[str, DataFrame]]:
     """The allocation and the change tables of one pass (nothing written yet)."""
     a = allocate(t, max_missing)
-    top = largest_pizza_id(t)
-    now_ts = F.lit(now).cast("timestamp")
-    pizza = pizza_numbers(a).select("order_id", (F.lit(top) + F.col("pizza_no")).cast("long").alias("pizza_id"))
-    settled = a.orders.join(pizza, "order_id", "left").select(
-        F.col("order_id").alias("id"), "delivery_status", "pizza_id", now_ts.alias("dispatched_at")
-    )
-    units = assign_units(a).join(pizza, "order_id", "inner")
+    pizzas = create_pizzas(a, t, now)
+    units = assign_units(a).join(pizzas.select("order_id", "pizza_id"), "order_id", "inner")
     changes = {
-        "pizza_orders_changed": settled,
-        "pizzas_added": pizza.select(F.col("pizza_id").alias("id"), now_ts.alias("created_at")),
+        "pizza_orders_changed": settle_orders(a, pizzas, now),
+        "pizzas_added": pizzas.select(F.col("pizza_id").alias("id"), "created_at"),
         "stock_doughs_changed": units.where(F.col("kind") == "dough").select(F.col("unit_id").alias("id"), "pizza_id"),
         "stock_ingredients_changed": units.where(F.col("kind") == "ingredient").select(F.col("unit_id").alias("id"), "pizza_id"),
     }

@@ -22,6 +22,13 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     return path
 
 
+def append_rows(df: DataFrame, folder: str, name: str) -> str:
+    """Append rows to a table folder (new part files next to the existing ones)."""
+    path = table_path(folder, name)
+    df.write.mode("append").parquet(path)
+    return path
+
+
 def write_batch(df: DataFrame, folder: str, name: str, batch_id: int, column: str = "batch_id") -> str:
     """Write the rows of one batch as partition ``column=batch_id`` of a table.
 

@@ -45,3 +45,18 @@ def test_fold_and_explode_are_inverse(spark):
     assert back == sorted(tuple(r) for r in lines.collect())
     empty = spark.createDataFrame([(9, None), (8, [])], "order_id long, ingredient_ids array<bigint>")
     assert explode_order_lines(empty).count() == 0
+
+
+def test_time_buckets_are_utc_whatever_the_session_zone(spark):
+    from ovenbird.operators.reports import time_bucket
+
+    ts = dt.datetime(2026, 3, 4, 23, 30, tzinfo=dt.timezone.utc)  # a Wednesday
+    df = spark.createDataFrame([(ts,)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = df.select(*[time_bucket("ts", g).alias(g) for g in ("hour", "day", "week", "month")]).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row.hour.astimezone(dt.timezone.utc) == dt.datetime(2026, 3, 4, 23, tzinfo=dt.timezone.utc)
+    assert (row.day, row.week, row.month) == (dt.date(2026, 3, 4), dt.date(2026, 3, 2), dt.date(2026, 3, 1))
