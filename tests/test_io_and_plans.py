@@ -108,3 +108,26 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(client_id), EqualTo(client_id,1)]" in lookup
     free = _plan(inventory.stock_on_hand(t))
     assert "ReadSchema: struct<id:bigint,dough_id:bigint,pizza_id:bigint>" in free
+
+
+def test_no_job_uses_row_python_udfs_or_cartesian_products(spark, data_root):
+    from ovenbird import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    names = [
+        "stock_on_hand", "menu_availability", "supply_deficit", "supply_deficit_as_coded", "supply_log",
+        "item_demand", "stock_reconciliation", "target_recommendation", "days_of_cover", "dispatch_sla",
+        "demand_forecast", "allocate_orders", "assign_stock_units", "outcome_summary", "shortage_by_item",
+        "stockout_points", "order_feasibility", "order_details", "order_ingredient_lists", "order_log",
+        "latest_orders", "client_order_lookup", "pending_orders", "pizza_contents", "skipped_ingredients",
+        "late_requests", "order_kpis", "daily_kpis", "kpis_by_dough", "dispatch_latency", "orders_over_time",
+        "hourly_order_profile", "ingredient_trend", "approx_daily_clients", "approx_dispatch_percentiles",
+        "approx_top_ingredients", "client_order_stats", "top_clients", "client_cohorts", "duplicate_clients",
+        "client_segments", "client_favourites", "ingredient_pairs", "frequent_ingredient_sets", "top_recipes",
+        "sample_orders", "sample_stock_units", "check_not_null", "check_status_enum", "check_foreign_keys",
+        "check_primary_keys", "check_order_shape", "audit_fulfilment", "quality_report",
+    ]
+    for name in names:
+        plan = _plan(getattr(jobs, name)(spark, folder))
+        assert "BatchEvalPython" not in plan, name
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
