@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .operators import allocation, approx, baskets, clients, forecast, inventory, quality, reports, sampling
 from .plans import cycle, fulfil as fulfil_plan, intake, sql_views

@@ -5,7 +5,6 @@ import os
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from ovenbird.operators import clients, inventory
 from ovenbird.plans.cycle import daily_shop_cycle

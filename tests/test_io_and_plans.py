@@ -6,7 +6,6 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from ovenbird.operators import allocation, inventory, reports
 from ovenbird.plans.intake import ingest_orders
