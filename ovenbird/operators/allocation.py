@@ -72,6 +72,12 @@ class Allocation:
     buckets: int
     rounds: int
     rows_per_bucket: int = ROWS_PER_BUCKET
+    cached: tuple = ()
+
+    def release(self) -> None:
+        """Drop the cached intermediate tables once the results are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def _pending(t: Tables) -> DataFrame:
@@ -209,7 +215,7 @@ def allocate(
         .withColumn("delivery_status", F.when(F.col("accepted"), F.lit(DELIVERED)).otherwise(F.lit(NOT_DELIVERED)))
         .drop("dough_short")
     )
-    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket)
+    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket, (orders,))
 
 
 # ---------------------------------------------------------------------------- derived results

@@ -82,6 +82,7 @@ def fulfil(t: Tables, now, run_dir: str, max_missing: int = 2) -> FulfilResult:
     # Settled orders last: a folder with them present holds a complete pass.
     for name in ("pizzas_added", "stock_doughs_changed", "stock_ingredients_changed", "pizza_orders_changed"):
         write_table(changes[name], run_dir, name)
+    a.release()
     settled = t.spark.read.parquet(f"{run_dir}/pizza_orders_changed.parquet").select(
         F.col("id").alias("order_id"), "delivery_status", "pizza_id", "dispatched_at"
     )

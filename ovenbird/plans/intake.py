@@ -67,7 +67,9 @@ def intake_decisions(t: Tables, requests: DataFrame | None = None, last_order_id
     requests = t.order_requests if requests is None else requests
     if last_order_id is None:
         last_order_id = t.pizza_orders.agg(F.max("id")).first()[0] or 0
-    checked = validate_requests(t, first_copies(requests)).persist()
+    # Not cached: the numbering pass and the write each recompute this batch's checks, which keeps a
+    # long-running stream from piling up cached batches.
+    checked = validate_requests(t, first_copies(requests))
     accepted = number_orders(checked.where("accepted"), last_order_id)
     rejected = checked.where(~F.col("accepted")).withColumn("order_id", F.lit(None).cast("long"))
     return accepted.unionByName(rejected)
