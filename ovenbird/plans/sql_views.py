@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.inventory import stock_on_hand, supply_deficit
+from ..operators.inventory import SUPPLY_DEFICIT_SQL, stock_on_hand, supply_deficit
 from ..operators.reports import order_details
 from ..schemas import SHOP_TABLES
 from ..sources.tables import Tables
@@ -43,3 +43,17 @@ def registered_view_counts(t: Tables) -> DataFrame:
     names = register_sql(t)
     query = " UNION ALL ".join(f"SELECT '{n}' AS view, count(*) AS rows FROM {n}" for n in names)
     return t.spark.sql(query).select("view", F.col("rows").cast("long").alias("rows"))
+
+
+def _registered_counts_sql() -> str:
+    tables = [f"SELECT '{n}' AS view, count(*) AS rows FROM {n}" for n in SHOP_TABLES]
+    reports = [
+        "SELECT 'order_details' AS view, count(*) AS rows FROM pizza_orders",
+        "SELECT 'stock_on_hand' AS view, (SELECT count(*) FROM doughs) + (SELECT count(*) FROM ingredients) AS rows",
+        f"SELECT 'supply_deficit' AS view, count(*) AS rows FROM ({SUPPLY_DEFICIT_SQL}) d",
+    ]
+    return "\nUNION ALL\n".join(tables + reports)
+
+
+# Reference SQL of the registration report: one row count per registered view.
+REGISTERED_VIEW_COUNTS_SQL = _registered_counts_sql()
