@@ -7,7 +7,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,26 +36,32 @@ def approx_dispatch_percentiles(t: Tables) -> DataFrame:
     )
 
 
-def _misra_gries(counts: pd.DataFrame, m: int) -> pd.DataFrame:
-    """Reduce exact counts to at most m counters: subtract the (m+1)-th largest count from all."""
-    if len(counts) <= m:
-        return counts
-    counts = counts.sort_values("units", ascending=False, kind="mergesort")
-    cut = counts["units"].iloc[m]
-    kept = counts.iloc[:m].copy()
-    kept["units"] = kept["units"] - cut
-    return kept[kept["units"] > 0]
-
-
 def heavy_hitters(df: DataFrame, key: str, k: int = 10, m: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """The k most frequent values of ``key`` with estimated counts (underestimates by at most rows/(m+1))."""
+    """The k most frequent values of ``key`` with estimated counts (underestimates by at most rows/(m+1)).
+
+    Each task keeps a Misra-Gries summary of at most ``m`` counters: exact counts of its batches,
+    reduced by subtracting the (m+1)-th largest count whenever more than ``m`` values are held.
+    The summaries are then summed per value.  The per-task function needs only pandas, so workers
+    do not have to import this package.
+    """
 
     def summarise(batches):
+        import pandas as pd
+
+        def reduce_to_m(counts):
+            if len(counts) <= m:
+                return counts
+            counts = counts.sort_values("units", ascending=False, kind="mergesort")
+            cut = counts["units"].iloc[m]
+            kept = counts.iloc[:m].copy()
+            kept["units"] = kept["units"] - cut
+            return kept[kept["units"] > 0]
+
         acc = None
         for pdf in batches:
             part = pdf.groupby(key, dropna=False).size().rename("units").reset_index()
             acc = part if acc is None else pd.concat([acc, part]).groupby(key, dropna=False)["units"].sum().reset_index()
-            acc = _misra_gries(acc, m)
+            acc = reduce_to_m(acc)
         if acc is not None:
             yield acc.astype({"units": "int64"})
 
