@@ -149,7 +149,7 @@ def allocate(
         .withColumn("wellformed", F.coalesce(F.col("_dough_rows") == 1, F.lit(False)))
         .withColumn("dough_id", F.when(F.col("wellformed"), F.col("dough_id")))
         .drop("_dough_rows")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
 
     ingredient_lines = (
@@ -215,7 +215,7 @@ def allocate(
         .withColumn("delivery_status", F.when(F.col("accepted"), F.lit(DELIVERED)).otherwise(F.lit(NOT_DELIVERED)))
         .drop("dough_short")
     )
-    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket, (orders,))
+    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket)
 
 
 # ---------------------------------------------------------------------------- derived results
