@@ -60,3 +60,22 @@ def test_time_buckets_are_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert row.hour.astimezone(dt.timezone.utc) == dt.datetime(2026, 3, 4, 23, tzinfo=dt.timezone.utc)
     assert (row.day, row.week, row.month) == (dt.date(2026, 3, 4), dt.date(2026, 3, 2), dt.date(2026, 3, 1))
+
+
+def test_enforce_fails_on_chosen_rules(spark):
+    import os
+
+    import pytest
+
+    from ovenbird.operators.inventory import target_problems
+    from ovenbird.operators.quality import QualityError, enforce, quality_report
+    from ovenbird.sources.tables import load_tables
+
+    t = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    report = quality_report(t)
+    with pytest.raises(QualityError):
+        enforce(report, ["enum"])
+    assert enforce(report, ["no_such_rule"]) is report
+    problems = {(r.kind, r.item_id): r.problem for r in target_problems(t).collect()}
+    assert "unknown_item" in problems.values() and "conflict" in problems.values()
+    assert problems.get(("ingredient", 404)) == "unknown_item"
