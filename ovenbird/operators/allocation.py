@@ -16,7 +16,8 @@ How it runs on a cluster
 A denied order takes nothing, so its units stay available to later orders and a single running
 total over all demand is wrong.  The decisions are computed as a fixed point instead:
 
-1. assume every well-formed order is accepted;
+1. accept every order that could be made from all free stock on its own (the others never can);
+   iterate only over such orders' lines on items whose free stock is smaller than their demand;
 2. per item, ``before`` = units asked by *accepted* orders served earlier (a distributed prefix
    sum, bucketed by serving position so a hot item is spread over many tasks);
 3. a line is short by ``greatest(need - greatest(on_hand - before, 0), 0)``;
@@ -104,16 +105,25 @@ def _feasible_alone(lines: DataFrame, max_missing: int) -> DataFrame:
     return lines.withColumn("accepted", accept)
 
 
-def _round(lines: DataFrame, max_missing: int, buckets: int) -> DataFrame:
+def _shortages(lines: DataFrame, buckets: int) -> DataFrame:
+    """Per line: units asked earlier by accepted orders (``before``) and how short it is; per order:
+    whether its dough is short and how many ingredient units are missing."""
     acc_need = F.when(F.col("accepted"), F.col("need")).otherwise(F.lit(0))
     x = prefix_sum(lines, ["kind", "item_id"], ["serve_rank"], acc_need, "before", "_bucket", buckets=buckets)
     remaining = F.greatest(F.col("on_hand") - F.col("before"), F.lit(0))
     x = x.withColumn("short", F.greatest(F.col("need") - remaining, F.lit(0)))
     w = Window.partitionBy("order_id")
-    x = x.withColumn("dough_short", F.max(F.when(F.col("kind") == "dough", F.col("short"))).over(w)).withColumn(
+    return x.withColumn("dough_short", F.max(F.when(F.col("kind") == "dough", F.col("short"))).over(w)).withColumn(
         "n_missing", F.coalesce(F.sum(F.when(F.col("kind") == "ingredient", F.col("short"))).over(w), F.lit(0))
     )
-    accept = F.col("wellformed") & F.coalesce(F.col("dough_short") == 0, F.lit(False)) & (F.col("n_missing") <= max_missing)
+
+
+def _round(lines: DataFrame, max_missing: int, buckets: int) -> DataFrame:
+    """One step of the fixed point.  A missing dough line means the dough cannot run short."""
+    x = _shortages(lines, buckets)
+    accept = (
+        F.col("wellformed") & (F.coalesce(F.col("dough_short"), F.lit(0)) == 0) & (F.col("n_missing") <= max_missing)
+    )
     return x.withColumn("prev_accepted", F.col("accepted")).withColumn("accepted", accept)
 
 
@@ -172,6 +182,15 @@ def allocate(
     )
     lines = _feasible_alone(lines, max_missing).checkpoint()
 
+    # Only lines that can change a decision are iterated: those of candidate orders (feasible on
+    # their own - no other order can ever be accepted) on scarce items (candidate demand exceeds
+    # free stock - any other item covers every candidate whatever the others do).
+    candidate_need = lines.where("accepted").groupBy("kind", "item_id").agg(
+        F.sum("need").alias("_need"), F.max("on_hand").alias("_on_hand")
+    )
+    scarce = candidate_need.where(F.col("_need") > F.col("_on_hand")).select("kind", "item_id")
+    work = lines.where("accepted").join(scarce, ["kind", "item_id"], "left_semi")
+
     limit = max_rounds if max_rounds is not None else n_pending + 1
     rounds = 0
     previous = None
@@ -179,23 +198,33 @@ def allocate(
         rounds += 1
         if rounds > max(limit, 1):
             raise NoConvergence(f"allocation did not settle in {limit} rounds")
-        lines = _round(lines, max_missing, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-        changed = lines.where(F.col("accepted") != F.col("prev_accepted")).count()
+        work = _round(work, max_missing, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+        changed = work.where(F.col("accepted") != F.col("prev_accepted")).count()
         if previous is not None:
             previous.unpersist()
         if rounds % CHECKPOINT_EVERY == 0 or changed == 0:
-            cut = lines.checkpoint()
-            lines.unpersist()
-            lines = cut
+            cut = work.checkpoint()
+            work.unpersist()
+            work = cut
             previous = None
         else:
-            previous = lines
+            previous = work
         if changed == 0:
             break
 
+    # Settle every line once with the final decisions: refused are the candidates the iteration
+    # refused and every order that was no candidate.
+    refused = work.where(~F.col("accepted")).select("order_id").distinct().withColumn("_refused", F.lit(True))
+    final = (
+        lines.join(refused, "order_id", "left")
+        .withColumn("accepted", F.col("accepted") & F.col("_refused").isNull())
+        .drop("_refused")
+    )
+    lines = _shortages(final, buckets).checkpoint()
+
     lines = lines.withColumn(
         "take", F.when(F.col("accepted"), F.col("need") - F.col("short")).otherwise(F.lit(0)).cast("long")
-    ).drop("prev_accepted")
+    )
     per_order = lines.groupBy("order_id").agg(
         F.max("dough_short").alias("dough_short"), F.max("n_missing").cast("int").alias("n_missing")
     )
