@@ -22,10 +22,12 @@ def collect_tables(t: Tables) -> dict[str, list]:
     return {name: [tuple(r) for r in t[name].collect()] for name in SHOP_TABLES}
 
 
-def serve_order_by_order(data: dict[str, list], max_missing: int = 2):
+def serve_order_by_order(data: dict[str, list], max_missing: int = 2, details: dict | None = None):
     """The allocation rules applied one order at a time, the plain way.
 
-    Returns {order_id: (outcome, n_missing)} and {(kind, unit_id): order_id}.
+    Returns {order_id: (outcome, n_missing)} and {(kind, unit_id): order_id}.  When ``details`` is
+    a dict, it receives per item (kind, item_id) of well-formed orders: asked, granted and missing
+    units, and the first (serve_rank, order_id) that found the item short.
     """
     catalog = {"dough": {r[0] for r in data["doughs"]}, "ingredient": {r[0] for r in data["ingredients"]}}
     free = {"dough": {}, "ingredient": {}}
@@ -47,11 +49,24 @@ def serve_order_by_order(data: dict[str, list], max_missing: int = 2):
 
     pending.sort(key=lambda r: (r[3] is None, when(r), r[0]))
     outcome, taken = {}, {}
-    for r in pending:
+    stats = details if details is not None else {}
+
+    def note(key, asked, short, rank, oid):
+        entry = stats.setdefault(key, {"asked": 0, "granted": 0, "missing": 0, "first": None})
+        entry["asked"] += asked
+        entry["missing"] += short
+        if short > 0 and entry["first"] is None:
+            entry["first"] = (rank, oid)
+
+    for rank, r in enumerate(pending, start=1):
         oid = r[0]
         need = Counter(ingredients.get(oid, []))
         missing = sum(max(n - len(free["ingredient"].get(i, [])), 0) for i, n in need.items())
         ds = doughs.get(oid, [])
+        if len(ds) == 1:
+            note(("dough", ds[0]), 1, 0 if free["dough"].get(ds[0]) else 1, rank, oid)
+            for i, n in need.items():
+                note(("ingredient", i), n, max(n - len(free["ingredient"].get(i, [])), 0), rank, oid)
         if len(ds) != 1:
             outcome[oid] = ("malformed", missing)
             continue
@@ -63,8 +78,10 @@ def serve_order_by_order(data: dict[str, list], max_missing: int = 2):
             continue
         outcome[oid] = ("good_enough" if missing else "perfect", missing)
         taken[("dough", free["dough"][ds[0]].pop(0))] = oid
+        stats[("dough", ds[0])]["granted"] += 1
         for i, n in need.items():
             units = free["ingredient"].get(i, [])
             for _ in range(min(n, len(units))):
                 taken[("ingredient", units.pop(0))] = oid
+                stats[("ingredient", i)]["granted"] += 1
     return outcome, taken

@@ -93,12 +93,15 @@ def test_laws_and_derived_reports(spark, data_root):
         assert (n, missing) == (len(mine), sum(v[1] for v in mine))
 
 
-def test_stockout_points_are_first_short_orders(spark, data_root):
-    t = load_tables(spark, os.path.join(data_root, "sf0.01"))
-    a = allocation.allocate(t)
-    points = {(r.kind, r.item_id): (r.order_id, r.serve_rank) for r in allocation.stockout_points(t).collect()}
-    lines = a.lines.where("wellformed AND short > 0").groupBy("kind", "item_id").agg(F.min("serve_rank").alias("r")).collect()
-    assert {(r.kind, r.item_id): r.r for r in lines} == {k: v[1] for k, v in points.items()}
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_shortages_and_stockout_points_match_order_by_order(spark, data_root, sf):
+    t = load_tables(spark, os.path.join(data_root, sf))
+    stats = {}
+    serve_order_by_order(collect_tables(t), details=stats)
+    short = {(r.kind, r.item_id): (r.asked, r.granted, r.missing) for r in allocation.shortage_by_item(t).collect()}
+    assert short == {k: (v["asked"], v["granted"], v["missing"]) for k, v in stats.items()}
+    points = {(r.kind, r.item_id): (r.serve_rank, r.order_id) for r in allocation.stockout_points(t).collect()}
+    assert points == {k: v["first"] for k, v in stats.items() if v["first"] is not None}
 
 
 def test_result_does_not_depend_on_partitioning(spark, data_root):
