@@ -165,3 +165,25 @@ def test_refresh_merge_twice_gives_the_same_table(spark, data_root, scratch):
     changed_orders = apply_status_changes(t.pizza_orders, changes, NOW)
     rebuilt = order_details(t.with_tables(pizza_orders=changed_orders))
     assert sorted(map(str, once.collect())) == sorted(map(str, rebuilt.select(*once.columns).collect()))
+
+
+def test_pizza_ids_follow_serving_order(spark, data_root, scratch):
+    from .builders import collect_tables, serve_order_by_order
+
+    t = load_tables(spark, os.path.join(data_root, "sf0.01"))
+    data = collect_tables(t)
+    outcome, _ = serve_order_by_order(data)
+    pending = sorted(
+        (r for r in data["pizza_orders"] if r[5] is None),
+        key=lambda r: (r[3] is None, r[3].astimezone(UTC) if r[3] else None, r[0]),
+    )
+    top = max(
+        [r[0] for r in data["pizzas"]]
+        + [r[2] for r in data["pizza_orders"] if r[2] is not None]
+        + [r[2] for r in data["stock_doughs"] if r[2] is not None]
+        + [r[2] for r in data["stock_ingredients"] if r[2] is not None]
+    )
+    delivered = [r[0] for r in pending if outcome[r[0]][0] in ("perfect", "good_enough")]
+    want = {oid: top + i for i, oid in enumerate(delivered, start=1)}
+    got = {r.order_id: r.pizza_id for r in fulfil(t, NOW, f"{scratch}/p").settled.where("pizza_id IS NOT NULL").collect()}
+    assert got == want
