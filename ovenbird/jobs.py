@@ -115,6 +115,10 @@ def stockout_points(spark, folder):
     return allocation.stockout_points(_t(spark, folder))
 
 
+def late_order_impact(spark, folder):
+    return allocation.late_order_impact(_t(spark, folder))
+
+
 def order_feasibility(spark, folder):
     return allocation.order_feasibility(_t(spark, folder))
 

@@ -128,18 +128,26 @@ def _round(lines: DataFrame, max_missing: int, buckets: int) -> DataFrame:
 
 
 def allocate(
-    t: Tables, max_missing: int = 2, max_rounds: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET
+    t: Tables,
+    max_missing: int = 2,
+    max_rounds: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    serve_by: str = "placement",
 ) -> Allocation:
     """Decide every pending order against current free stock, as orders compete first come, first served.
 
     ``rows_per_bucket`` bounds the orders per (item, serving range) task of the running totals.
+    ``serve_by`` is ``placement`` (the shop's rule: creation time, then id, null times last) or
+    ``arrival`` (order id, which intake hands out in order of arrival).
     """
+    if serve_by not in ("placement", "arrival"):
+        raise ValueError(f"unknown serving order {serve_by!r}")
     spark = t.spark
     checkpoint_root(spark)
     pending = _pending(t)
     n_pending = pending.count()
     ranked = dense_positions(
-        pending.withColumn("_key", serve_key("created_at")),
+        pending.withColumn("_key", serve_key("created_at") if serve_by == "placement" else F.col("order_id")),
         [],
         "_key",
         ["order_id"],
@@ -363,3 +371,23 @@ LEFT JOIN d ON d.order_id = p.order_id
 LEFT JOIN fd ON fd.dough_id = d.dough_id
 LEFT JOIN m ON m.order_id = p.order_id
 """
+
+
+def late_order_impact(t: Tables, max_missing: int = 2) -> DataFrame:
+    """Pending orders whose outcome depends on serving by placement time instead of arrival.
+
+    Requests can reach the shop long after the client placed them; serving by placement time lets
+    such late arrivals go ahead of orders that arrived earlier.  One row per pending order whose
+    outcome differs between the two serving orders.
+    """
+    by_placement = allocate(t, max_missing).orders.select(
+        "order_id", "created_at", F.col("serve_rank").alias("placement_rank"), F.col("outcome").alias("outcome")
+    )
+    by_arrival = allocate(t, max_missing, serve_by="arrival").orders.select(
+        "order_id", F.col("serve_rank").alias("arrival_rank"), F.col("outcome").alias("outcome_by_arrival")
+    )
+    return (
+        by_placement.join(by_arrival, "order_id", "inner")
+        .where(F.col("outcome") != F.col("outcome_by_arrival"))
+        .select("order_id", "created_at", "placement_rank", "arrival_rank", "outcome", "outcome_by_arrival")
+    )

@@ -22,7 +22,7 @@ def collect_tables(t: Tables) -> dict[str, list]:
     return {name: [tuple(r) for r in t[name].collect()] for name in SHOP_TABLES}
 
 
-def serve_order_by_order(data: dict[str, list], max_missing: int = 2, details: dict | None = None):
+def serve_order_by_order(data: dict[str, list], max_missing: int = 2, details: dict | None = None, by_arrival: bool = False):
     """The allocation rules applied one order at a time, the plain way.
 
     Returns {order_id: (outcome, n_missing)} and {(kind, unit_id): order_id}.  When ``details`` is
@@ -47,7 +47,7 @@ def serve_order_by_order(data: dict[str, list], max_missing: int = 2, details: d
     def when(r):
         return r[3].astimezone(UTC) if r[3] is not None else far
 
-    pending.sort(key=lambda r: (r[3] is None, when(r), r[0]))
+    pending.sort(key=(lambda r: r[0]) if by_arrival else (lambda r: (r[3] is None, when(r), r[0])))
     outcome, taken = {}, {}
     stats = details if details is not None else {}
 

@@ -114,3 +114,14 @@ def test_result_does_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_late_order_impact_matches_both_serving_orders(spark, data_root, sf):
+    t = load_tables(spark, os.path.join(data_root, sf))
+    data = collect_tables(t)
+    placed, _ = serve_order_by_order(data)
+    arrived, _ = serve_order_by_order(data, by_arrival=True)
+    want = {o: (placed[o][0], arrived[o][0]) for o in placed if placed[o][0] != arrived[o][0]}
+    got = {r.order_id: (r.outcome, r.outcome_by_arrival) for r in allocation.late_order_impact(t).collect()}
+    assert got == want and len(want) > 0
