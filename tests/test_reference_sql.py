@@ -77,3 +77,18 @@ def test_matches_reference_sql(spark, folder, name):
     df = job(spark, folder)
     cols = df.columns
     assert_same_rows(rows_of_spark(df, cols), rows_of_sql(duck(folder), sql, cols))
+
+
+@pytest.mark.parametrize("name", ["orders_over_time", "daily_kpis", "hourly_order_profile", "client_cohorts",
+                                  "ingredient_trend", "dispatch_sla", "target_recommendation"])
+def test_day_and_hour_reports_are_utc_in_any_session_zone(spark, data_root, name):
+    folder = os.path.join(data_root, "sf0.001")
+    job, sql = CASES[name]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = job(spark, folder)
+        got = rows_of_spark(df, df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(got, rows_of_sql(duck(folder), sql, df.columns))
