@@ -79,3 +79,18 @@ def test_enforce_fails_on_chosen_rules(spark):
     problems = {(r.kind, r.item_id): r.problem for r in target_problems(t).collect()}
     assert "unknown_item" in problems.values() and "conflict" in problems.values()
     assert problems.get(("ingredient", 404)) == "unknown_item"
+
+
+def test_client_directory_quarantines_exactly_the_invalid(spark, scratch):
+    import os
+
+    from ovenbird.operators.clients import normalize_clients, write_client_directory
+    from ovenbird.sources.tables import load_tables
+
+    t = load_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    written = write_client_directory(t, scratch)
+    kept = spark.read.parquet(f"{scratch}/clients.parquet")
+    held = spark.read.parquet(f"{scratch}/clients_quarantine.parquet")
+    assert kept.where("NOT valid").count() == 0 and held.where("valid").count() == 0
+    assert kept.count() + held.count() == t.patrons.count() == written.count()
+    assert held.count() == normalize_clients(t).where("NOT valid").count() > 0
