@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranking import prefix_sum
 from ..schemas import KINDS
 from ..sources.tables import Tables
 
@@ -211,9 +212,9 @@ def new_unit_rows(t: Tables, additions: DataFrame, count_col: str = "units_added
     for kind, (_, stock, _, _, item) in KINDS.items():
         adds = additions.where((F.col("kind") == kind) & (F.col(count_col) > 0))
         order_cols = ["item_id"] + (["target"] if "target" in adds.columns else [])
-        # The additions table has one row per target: small, so a single ordered window is fine.
-        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-        adds = adds.withColumn("_start", F.coalesce(F.sum(count_col).over(w), F.lit(0)))
+        # Units added before this row: item_id never decreases along the order, so it serves as the
+        # range key and the running total runs per item, with only per-item totals in one window.
+        adds = prefix_sum(adds, [], order_cols, count_col, "_start", "item_id")
         top = t[stock].agg(F.max("id")).first()[0] or 0
         units = expand_units(adds.select("item_id", "_start", count_col), count_col)
         out[stock] = units.select(
