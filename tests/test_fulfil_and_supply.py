@@ -100,6 +100,23 @@ def test_replenish_as_coded_golden(spark):
     assert got == {(1, 10): 11, (2, 10): 11, (3, 10): 7, (4, 10): 1, (5, 10): 1, (7, 10): 3, (8, 10): 7, (8, 6): 3}
 
 
+def test_new_unit_ids_follow_item_and_target_order(spark):
+    t, _, _ = supply_case(spark, inventory.DOCUMENTED)
+    top = t.stock_ingredients.agg(F.max("id")).first()[0]
+    # Many items, several targets per item, zero and negative counts, rows given out of order.
+    rows = [("ingredient", item, target, (item * 7 + target) % 5 - 1) for item in range(60, 0, -1) for target in (9, 3, 6)]
+    additions = spark.createDataFrame(rows, "kind string, item_id long, target long, units_added long")
+    got = {}
+    for r in inventory.new_unit_rows(t, additions)["stock_ingredients"].collect():
+        got.setdefault(r.ingredient_id, []).append(r.id)
+    expected, next_id = {}, top + 1
+    for _, item, target, n in sorted(rows, key=lambda r: (r[1], r[2])):
+        if n > 0:
+            expected.setdefault(item, []).extend(range(next_id, next_id + n))
+            next_id += n
+    assert {k: sorted(v) for k, v in got.items()} == expected
+
+
 def test_expand_units_skips_zero_and_negative(spark):
     df = spark.createDataFrame([(1, 0), (2, -3), (3, 4), (4, 450_001)], "k long, n long")
     out = inventory.expand_units(df, "n", chunk=100_000)
