@@ -16,7 +16,9 @@ answer.
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,7 +69,7 @@ def prefix_sum(
     """Add ``out`` = sum of ``value`` over the rows of the same group that come earlier in ``order``.
 
     ``bucket`` must name a column that never decreases along ``order`` within a group.  With
-    ``inclusive`` the row's own value is included.  Ties in ``order`` must not occur (add an id).
+    ``inclusive`` the row's own value is included.  Null group keys form one group.  Ties in ``order`` must not occur (add an id).
     When the caller knows there is a single bucket (small input), the offsets stage is skipped.
     """
     v = F.col(value) if isinstance(value, str) else value
@@ -79,13 +81,17 @@ def prefix_sum(
     work = df.withColumn("_ps_v", v)
     totals = work.groupBy(*keys).agg(F.sum("_ps_v").alias("_ps_total"))
     w_off = (Window.partitionBy(*group) if group else Window).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, F.coalesce(F.sum("_ps_total").over(w_off), F.lit(0)).alias("_ps_off"))
+    offsets = totals.select(
+        *[F.col(k).alias(f"_ps_k{i}") for i, k in enumerate(keys)],
+        F.coalesce(F.sum("_ps_total").over(w_off), F.lit(0)).alias("_ps_off"),
+    )
+    same_range = [F.col(k).eqNullSafe(F.col(f"_ps_k{i}")) for i, k in enumerate(keys)]
     w_in = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     within = work.withColumn("_ps_in", F.coalesce(F.sum("_ps_v").over(w_in), F.lit(0)))
     return (
-        within.join(offsets, keys, "inner")
+        within.join(offsets, functools.reduce(operator.and_, same_range), "inner")
         .withColumn(out, (F.col("_ps_off") + F.col("_ps_in")).cast("long"))
-        .drop("_ps_v", "_ps_in", "_ps_off")
+        .drop("_ps_v", "_ps_in", "_ps_off", *[f"_ps_k{i}" for i in range(len(keys))])
     )
 
 
