@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.llm import mixing
+from ovenbird.llm import decontamination, exact_dedup, mixing
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +14,13 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of every document so that sources meet their target weights."""
     return mixing.mix_sources(spark, table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the row that stays of all with the same text."""
+    return exact_dedup.mark_copies(spark, table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how much of it occurs in the benchmark."""
+    return decontamination.scan(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
