@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ovenbird.llm import decontamination, exact_dedup, mixing
+from ovenbird.llm import decontamination, exact_dedup, mixing, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def crc_bucket(doc_id: Column, buckets: int) -> Column:
+    """A document's fold, from its id alone; a null id is in fold 0."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))
+
+
+def with_verdict(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words to take of every document so that sources meet their target weights."""
     return mixing.mix_sources(spark, table(spark, folder, "documents"))
@@ -24,3 +34,10 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how much of it occurs in the benchmark."""
     return decontamination.scan(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learned from two thirds of the labels."""
+    documents, bucket = table(spark, folder, "documents"), crc_bucket(F.col("doc_id"), 3)
+    machine = toxicity.train(documents, table(spark, folder, "labels").where(bucket != 1))
+    return with_verdict(toxicity.score(documents, machine), bucket == 1, 0.7)
