@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import decontamination, exact_dedup, mixing, toxicity
+from ovenbird.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,3 +41,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents, bucket = table(spark, folder, "documents"), crc_bucket(F.col("doc_id"), 3)
     machine = toxicity.train(documents, table(spark, folder, "labels").where(bucket != 1))
     return with_verdict(toxicity.score(documents, machine), bucket == 1, 0.7)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its class of near duplicates."""
+    return near_dedup.near_duplicates(spark, table(spark, folder, "documents"))
