@@ -16,9 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ovenbird.llm.tokens import LOWER, WORD_BYTES, Words, blocks, find_words
+from ovenbird.llm.training import fit_in_task, training_rows
 
 DECAY = np.float32(0.6)
 LONGEST = 24  # bytes of a word that are compared at once; a longer word is compared in overlapping pieces
@@ -77,6 +77,8 @@ def similarity(rows: np.ndarray, length: np.ndarray, landmarks: np.ndarray) -> n
     spread = np.where(gap >= 0, DECAY ** np.maximum(gap, 0), 0).astype(np.float32)
     same = ((np.arange(256)[:, None, None] == landmarks) & (landmarks > 0)).astype(np.float32) * DECAY**2
     result = np.zeros((len(rows), m), np.float32)
+    least = own_kernel(np.arange(1, 6, dtype=np.uint8)[None])  # shorter words count as partly alike even to themselves
+    own = np.maximum(own_kernel(landmarks), least)
     order = np.argsort(-length, kind="stable")
     for part in np.array_split(order, max(1, len(order) // 1024)):
         one, two = np.zeros((2, len(part), m, width), np.float32)
@@ -90,9 +92,8 @@ def similarity(rows: np.ndarray, length: np.ndarray, landmarks: np.ndarray) -> n
             one[:n] += here
             two[:n] *= DECAY
             two[:n] += pair
-        result[part] = total
-    least = own_kernel(np.arange(1, 6, dtype=np.uint8)[None])  # shorter words count as partly alike even to themselves
-    return result / np.sqrt(np.maximum(own_kernel(rows), least)[:, None] * np.maximum(own_kernel(landmarks), least))
+        result[part] = total / np.sqrt(np.maximum(own_kernel(rows[part]), least)[:, None] * own)
+    return result
 
 
 def own_kernel(rows: np.ndarray) -> np.ndarray:
@@ -257,22 +258,6 @@ def fit(texts: list[str], labels: list[int], landmarks: int = LANDMARKS, rounds:
     return Machine(marks, (whiten @ w).astype(np.float32), curve)
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, label: str, most: int, most_bytes: int) -> tuple[list[str], list[int]]:
-    """Texts and labels of up to ``most`` documents, half of each label where there are enough, in an order that reruns repeat."""
-    drawn = [
-        labels.where(F.col(label) == value).select("doc_id", F.lit(value).alias("label")).distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most // 2)
-        for value in (0, 1)
-    ]
-    rows = (
-        documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where(F.octet_length("text") <= most_bytes)
-        .join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id")
-        .select("text", "label").collect()
-    )
-    rows = sorted(set(rows))  # copies would make any of their words look telling
-    return [r.text for r in rows], [r.label for r in rows]
-
-
 class Scorer:
     """Scores documents in a task and remembers the words that it has seen."""
 
@@ -302,7 +287,7 @@ class Scorer:
 
 def train(documents: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS) -> Machine | float:
     """Learn from ``labels`` (doc_id, toxic), of which up to ``most`` rows are used."""
-    return fit(*training_rows(documents, labels, "toxic", most, TRAINING_BYTES))
+    return fit_in_task(training_rows(documents, labels, "toxic", most, TRAINING_BYTES), fit)
 
 
 def score(documents: DataFrame, machine: Machine | float) -> DataFrame:
