@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity
+from ovenbird.llm import decontamination, exact_dedup, mixing, near_dedup, quality, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of near duplicates."""
     return near_dedup.near_duplicates(spark, table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good, learned from four fifths of the labels."""
+    documents, bucket = table(spark, folder, "documents"), crc_bucket(F.col("doc_id"), 5)
+    network = quality.train(documents, table(spark, folder, "labels").where(bucket != 0))
+    return with_verdict(quality.score(documents, network), bucket == 0, 0.3)
