@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import decontamination, exact_dedup, mixing, near_dedup, quality, toxicity
+from ovenbird.llm import decontamination, exact_dedup, licenses, mixing, near_dedup, pseudonyms, quality, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents, bucket = table(spark, folder, "documents"), crc_bucket(F.col("doc_id"), 5)
     network = quality.train(documents, table(spark, folder, "labels").where(bucket != 0))
     return with_verdict(quality.score(documents, network), bucket == 0, 0.3)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def private_values(spark: SparkSession, folder: str, key: str = "a key for trials only") -> DataFrame:
+    """Documents with pseudonyms for personal numbers and dates.  Use a secret ``key`` of your own."""
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
