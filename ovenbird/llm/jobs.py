@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import decontamination, exact_dedup, licenses, mixing, near_dedup, pseudonyms, quality, toxicity
+from ovenbird.llm import decontamination, exact_dedup, language_model, licenses, mixing, near_dedup, pseudonyms, quality, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -63,3 +63,10 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def private_values(spark: SparkSession, folder: str, key: str = "a key for trials only") -> DataFrame:
     """Documents with pseudonyms for personal numbers and dates.  Use a secret ``key`` of your own."""
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), key)
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is by a language model of six sevenths of the documents."""
+    training = crc_bucket(F.col("doc_id"), 7) != 2
+    scores = language_model.score(spark, table(spark, folder, "documents"), training)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
