@@ -18,10 +18,15 @@ from .intake import ingest_orders
 from .store import overlay, write_table
 
 
-def daily_shop_cycle(t: Tables, now, run_dir: str, max_missing: int = 2, mode: str = DOCUMENTED) -> DataFrame:
-    """Run the cycle and return a summary: (step, measure, value)."""
+def daily_shop_cycle(t: Tables, now, run_dir: str, max_missing: int = 2, mode: str = DOCUMENTED, earlier_runs: tuple[str, ...] = ()) -> DataFrame:
+    """Run the cycle and return a summary: (step, measure, value).
+
+    Requests that a run in ``earlier_runs`` (their ``run_dir``) has decided aren't taken in again.
+    """
     spark = t.spark
-    intake = ingest_orders(t, f"{run_dir}/intake")
+    decided = [f"{run}/intake/intake_decisions.parquet" for run in earlier_runs]
+    taken = spark.read.schema("request_id bigint").parquet(*decided) if decided else None
+    intake = ingest_orders(t, f"{run_dir}/intake", taken=taken)
     after_intake = overlay(t, f"{run_dir}/intake")
     done = fulfil(after_intake, now, f"{run_dir}/fulfil", max_missing)
     stocked = replenish_stock(done.tables, f"{run_dir}/replenish", mode)

@@ -95,12 +95,15 @@ def intake_outputs(decisions: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def ingest_orders(t: Tables, out_dir: str, requests: DataFrame | None = None) -> DataFrame:
+def ingest_orders(t: Tables, out_dir: str, requests: DataFrame | None = None, taken: DataFrame | None = None) -> DataFrame:
     """Run intake over a batch of requests and write its new rows under ``out_dir``.
 
     Returns the decisions as read back from the written result.  A rerun overwrites the same
-    folder with the same rows, so nothing is written twice.
+    folder with the same rows, so nothing is written twice.  Requests whose ids are in ``taken``,
+    the decisions of earlier runs, are left out.
     """
+    if taken is not None:
+        requests = (t.order_requests if requests is None else requests).join(taken.select("request_id"), "request_id", "left_anti")
     decisions = intake_decisions(t, requests)
     cols = ["request_id", "order_id", "accepted", "reason", "n_lines", *REQUEST_FIELDS]
     write_table(decisions.select(*cols), out_dir, "intake_decisions")

@@ -11,11 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import SCHEMAS
 from ..sources.tables import Tables, table_path
 
 
+# Columns that change tables carry next to the id.
+CHANGED_COLUMNS = {
+    "pizza_orders": ["delivery_status", "pizza_id", "dispatched_at"], "stock_doughs": ["pizza_id"], "stock_ingredients": ["pizza_id"],
+}
+
+
 def write_table(df: DataFrame, folder: str, name: str) -> str:
     path = table_path(folder, name)
     df.write.mode("overwrite").parquet(path)
@@ -59,6 +66,17 @@ def read_table(spark, folder: str, name: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def read_changes(spark, path: str, table: str, columns: list[str], partition: str | None = None) -> DataFrame:
+    """Rows of a change table with the column types of ``table``.
+
+    The schema is given, not read from the files, because a step that changes nothing writes none.
+    """
+    fields = [SCHEMAS[table][c] for c in columns]
+    if partition:
+        fields.append(T.StructField(partition, T.LongType()))
+    return spark.read.schema(T.StructType(fields)).parquet(path)
+
+
 def overlay(t: Tables, run_dir: str, before: int | None = None, column: str = "step") -> Tables:
     """The tables as they are after the changes written in ``run_dir``.
 
@@ -74,15 +92,15 @@ def overlay(t: Tables, run_dir: str, before: int | None = None, column: str = "s
         changed_path = table_path(run_dir, f"{name}_changed")
         added_path = table_path(run_dir, f"{name}_added")
         if exists(spark, added_path):
-            added = spark.read.parquet(added_path)
+            added = read_changes(spark, added_path, name, schema.fieldNames(), column if before is not None else None)
             if before is not None:
                 added = added.where(F.col(column) < before)
             df = df.unionByName(added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
         if exists(spark, changed_path):
-            ch = spark.read.parquet(changed_path)
+            cols = CHANGED_COLUMNS[name]
+            ch = read_changes(spark, changed_path, name, ["id", *cols], column if before is not None else None)
             if before is not None:
                 ch = ch.where(F.col(column) < before)
-            cols = [c for c in ch.columns if c not in ("id", "batch_id", column)]
             renamed = ch.select("id", *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_hit", F.lit(True))
             df = df.join(renamed, "id", "left").select(
                 *[F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in cols else F.col(c) for c in df.columns]

@@ -8,6 +8,7 @@ import numpy as np
 
 from ovenbird.operators import clients, inventory
 from ovenbird.plans.cycle import daily_shop_cycle
+from ovenbird.plans.intake import ingest_orders
 from ovenbird.plans.store import overlay
 from ovenbird.sources.tables import load_tables
 
@@ -31,6 +32,15 @@ def test_daily_cycle_leaves_nothing_pending_and_stock_at_target(spark, data_root
     assert summary[("reports", "order_details_rows")] == after.pizza_orders.count()
 
 
+def test_next_cycle_takes_no_request_in_again(spark, data_root, scratch):
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    first = ingest_orders(t, f"{scratch}/one/intake")
+    assert first.where("accepted").count() > 0
+    after = overlay(t, f"{scratch}/one/intake")
+    again = {r.step for r in daily_shop_cycle(after, NOW, f"{scratch}/two", earlier_runs=(f"{scratch}/one",)).collect()}
+    assert "intake" not in again and "fulfil" in again
+
+
 def test_client_segments_follow_their_rules(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     t = load_tables(spark, folder)
