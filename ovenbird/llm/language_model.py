@@ -7,7 +7,6 @@ word is shared out among the words never seen after it, in proportion to their o
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
