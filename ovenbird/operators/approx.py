@@ -2,7 +2,7 @@
 
 * distinct clients per day: an HLL sketch per day (exact while the sketch is in its list mode);
 * latency percentiles: Spark's quantile summary, one pass;
-* heavy hitters: a Misra-Gries summary per task, merged - each task sends at most ``m`` counters.
+* heavy hitters: Spark's frequent-items sketch, of a fixed number of counters.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ..sources.tables import Tables
 
 HLL_LG_K = 14  # relative standard error about 0.8%
 PERCENTILE_ACCURACY = 10_000  # rank error at most 1/10000 of the rows
-HEAVY_HITTER_COUNTERS = 400  # estimate error at most rows / 401
+HEAVY_HITTER_COUNTERS = 10_000  # values tracked at once
 
 
 def approx_daily_clients(t: Tables) -> DataFrame:
@@ -37,38 +37,9 @@ def approx_dispatch_percentiles(t: Tables) -> DataFrame:
 
 
 def heavy_hitters(df: DataFrame, key: str, k: int = 10, m: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """The k most frequent values of ``key`` with estimated counts (underestimates by at most rows/(m+1)).
-
-    Each task keeps a Misra-Gries summary of at most ``m`` counters: exact counts of its batches,
-    reduced by subtracting the (m+1)-th largest count whenever more than ``m`` values are held.
-    The summaries are then summed per value.  The per-task function needs only pandas, so workers
-    do not have to import this package.
-    """
-
-    def summarise(batches):
-        import pandas as pd
-
-        def reduce_to_m(counts):
-            if len(counts) <= m:
-                return counts
-            counts = counts.sort_values("units", ascending=False, kind="mergesort")
-            cut = counts["units"].iloc[m]
-            kept = counts.iloc[:m].copy()
-            kept["units"] = kept["units"] - cut
-            return kept[kept["units"] > 0]
-
-        acc = None
-        for pdf in batches:
-            part = pdf.groupby(key, dropna=False).size().rename("units").reset_index()
-            acc = part if acc is None else pd.concat([acc, part]).groupby(key, dropna=False)["units"].sum().reset_index()
-            acc = reduce_to_m(acc)
-        if acc is not None:
-            yield acc.astype({"units": "int64"})
-
-    schema = f"{key} bigint, units bigint"
-    per_task = df.select(key).mapInPandas(summarise, schema)
-    merged = per_task.groupBy(key).agg(F.sum("units").alias("units"))
-    return merged.orderBy(F.col("units").desc(), F.col(key)).limit(k).select(key, F.col("units").cast("double").alias("units"))
+    """The k most frequent values of ``key``, null among them, with estimated counts (exact for up to about ``m`` values)."""
+    top = F.call_function("approx_top_k", F.col(key), F.lit(k), F.lit(m))
+    return df.agg(top.alias("top")).select(F.inline("top")).select(F.col("item").alias(key), F.col("count").cast("double").alias("units"))
 
 
 def approx_top_ingredients(t: Tables, k: int = 10) -> DataFrame:
