@@ -25,8 +25,7 @@ def demand_forecast(t: Tables, weeks: int = 4, horizon_days: int = 7) -> DataFra
         return t.spark.createDataFrame([], "kind string, item_id bigint, day date, weekday int, forecast_units double")
     recent_start = last_day - 7 * weeks + 1
     prior_start = recent_start - 7 * weeks
-    daily = daily_item_units(t).withColumn("_dn", F.datediff("day", F.lit(dt.date(1970, 1, 1))))
-    window = daily.where(F.col("_dn") >= prior_start)
+    window = daily_item_units(t, since=prior_start).withColumn("_dn", F.datediff("day", F.lit(dt.date(1970, 1, 1))))
     recent = F.col("_dn") >= recent_start
     per_weekday = (
         window.where(recent)

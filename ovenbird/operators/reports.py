@@ -44,6 +44,11 @@ def order_lines_folded(t: Tables) -> DataFrame:
     return dough.join(ingr, "order_id", "full")
 
 
+def with_lines_of(t: Tables, order_ids: DataFrame) -> Tables:
+    """The tables with only the order lines of ``order_ids``, so that no others are grouped."""
+    return t.with_tables(**{name: t[name].join(order_ids, "order_id", "left_semi") for name in ("order_doughs", "order_ingredients")})
+
+
 def order_details(t: Tables) -> DataFrame:
     """One row per order: client name, status, times, dough and ingredient lists."""
     clients = t.patrons.select(F.col("id").alias("client_id"), X.full_name("name", "surname").alias("client_name"))
@@ -172,32 +177,28 @@ def kpis_by_dough(t: Tables) -> DataFrame:
 def _latencies(t: Tables) -> DataFrame:
     return t.pizza_orders.where(
         F.col("delivery_status").isin(DELIVERED, NOT_DELIVERED) & F.col("created_at").isNotNull() & F.col("dispatched_at").isNotNull()
-    ).select(F.col("id").alias("order_id"), "delivery_status", X.seconds_between("created_at", "dispatched_at").alias("seconds"))
+    ).select(F.col("id").alias("order_id"), "delivery_status", X.utc_date("created_at").alias("day"), X.seconds_between("created_at", "dispatched_at").alias("seconds"))
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str, tie: str, probs: dict[str, float]) -> DataFrame:
     """Exact percentiles with linear interpolation between closest ranks, per group.
 
-    Rows are ranked within their group by a distributed two-level ranking, and only the rows at
-    the needed ranks are joined back; no group is ever gathered into one task.
+    Rows are ranked within their group by a distributed two-level ranking.  One join picks the rows at
+    all needed ranks; no group is ever gathered into one task.
     """
-    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = dense_positions(df, group, value, [tie], "_pos")
-    out = counts
-    for name, p in probs.items():
-        h = (F.col("_n") - 1) * F.lit(p)
-        need = counts.select(
-            *group, h.alias("_h"), (F.floor(h) + 1).cast("long").alias("_lo"), (F.ceil(h) + 1).cast("long").alias("_hi")
-        )
-        lo = ranked.select(*group, F.col("_pos").alias("_lo"), F.col(value).alias("_vlo"))
-        hi = ranked.select(*group, F.col("_pos").alias("_hi"), F.col(value).alias("_vhi"))
-        v = (
-            need.join(lo, [*group, "_lo"], "left")
-            .join(hi, [*group, "_hi"], "left")
-            .select(*group, (F.col("_vlo") + (F.col("_h") - F.floor("_h")) * (F.col("_vhi") - F.col("_vlo"))).alias(name))
-        )
-        out = out.join(v, group, "left")
-    return out
+    place = {name: (F.col("_n") - 1) * F.lit(p) for name, p in probs.items()}
+    low = {name: (F.floor(h) + 1).cast("long") for name, h in place.items()}
+    high = {name: (F.ceil(h) + 1).cast("long") for name, h in place.items()}
+    ranks = F.array_distinct(F.array(*low.values(), *high.values()))
+    needed = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).select(*group, "_n", F.explode(ranks).alias("_pos"))
+    found = needed.join(dense_positions(df, group, value, [tie], "_pos").select(*group, "_pos", value), [*group, "_pos"])
+
+    def at(rank):
+        return F.max(F.when(F.col("_pos") == rank, F.col(value)))
+
+    return found.groupBy(*group, "_n").agg(
+        *[(at(low[n]) + (h - F.floor(h)) * (at(high[n]) - at(low[n]))).alias(n) for n, h in place.items()]
+    )
 
 
 def dispatch_latency(t: Tables) -> DataFrame:
@@ -261,11 +262,16 @@ def ingredient_trend(t: Tables) -> DataFrame:
     )
 
 
-def daily_item_units(t: Tables) -> DataFrame:
-    """Units ordered per (kind, catalog item, UTC day) on days with at least one unit."""
-    orders = t.pizza_orders.where(F.col("created_at").isNotNull()).select(
-        F.col("id").alias("order_id"), X.utc_date("created_at").alias("day")
-    )
+def daily_item_units(t: Tables, since: int | None = None) -> DataFrame:
+    """Units ordered per (kind, catalog item, UTC day) on days with at least one unit.
+
+    With ``since``, a day number, only orders from that day on count, and only their lines are grouped.
+    """
+    placed = t.pizza_orders.where(F.col("created_at").isNotNull())
+    if since is not None:
+        placed = placed.where(F.col("created_at") >= F.timestamp_seconds(F.lit(since * 86400)))
+        t = with_lines_of(t, placed.select(F.col("id").alias("order_id")))
+    orders = placed.select(F.col("id").alias("order_id"), X.utc_date("created_at").alias("day"))
     frames = []
     for kind, (catalog, _, lines, _, item) in KINDS.items():
         per_order = (
@@ -703,9 +709,8 @@ def days_of_cover(t: Tables, days: int = 28) -> DataFrame:
     last = t.pizza_orders.where(F.col("created_at").isNotNull()).agg(F.max(X.utc_day_number("created_at"))).first()[0]
     if last is None:
         last = 0
-    recent = daily_item_units(t).withColumn("_dn", F.datediff("day", F.lit("1970-01-01").cast("date")))
     demand = (
-        recent.where(F.col("_dn") > F.lit(last - days))
+        daily_item_units(t, since=last - days + 1)
         .groupBy("kind", "item_id")
         .agg((F.sum("units") / F.lit(float(days))).alias("avg_daily_units"))
     )
@@ -730,11 +735,8 @@ def days_of_cover(t: Tables, days: int = 28) -> DataFrame:
 def dispatch_sla(t: Tables, within_seconds: float = 1800.0) -> DataFrame:
     """Per UTC day of placement: decided orders with both times, how many were dispatched within
     ``within_seconds`` (and not before placement), and that share."""
-    lat = _latencies(t).join(
-        t.pizza_orders.select(F.col("id").alias("order_id"), X.utc_date("created_at").alias("day")), "order_id"
-    )
     ok = (F.col("seconds") >= 0) & (F.col("seconds") <= F.lit(within_seconds))
-    return lat.groupBy("day").agg(
+    return _latencies(t).groupBy("day").agg(
         F.count(F.lit(1)).cast("long").alias("decided"), F.count_if(ok).cast("long").alias("within_sla")
     ).withColumn("sla_rate", F.col("within_sla").cast("double") / F.col("decided").cast("double"))
 

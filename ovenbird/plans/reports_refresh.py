@@ -1,8 +1,8 @@
 """Keeping a stored order list current by merging changed orders into it.
 
 Rebuilding the order list re-reads every order and every line.  When only a few orders change,
-the merge recomputes the rows of the changed order ids (a semi-join keeps the work proportional
-to the changes), drops their old rows from the stored table and adds the new ones.  The merged
+the merge recomputes the rows of the changed order ids (semi-joins keep all other orders and lines out
+of the grouping), drops their old rows from the stored table and adds the new ones.  The merged
 table is written as a new version; rerunning the merge with the same changes gives the same table.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.mutate import AS_DOCUMENTED, apply_status_changes
-from ..operators.reports import order_details
+from ..operators.reports import order_details, with_lines_of
 from ..sources.tables import Tables
 from .store import write_table
 
@@ -36,7 +36,7 @@ def refresh_order_details(
     """
     orders = apply_status_changes(t.pizza_orders, changes, now, mode)
     changed_ids = changes.select(F.col("id").alias("order_id")).distinct()
-    scoped = t.with_tables(pizza_orders=orders.join(changed_ids.withColumnRenamed("order_id", "id"), "id", "left_semi"))
-    fresh = order_details(scoped)
+    changed = orders.join(changed_ids.withColumnRenamed("order_id", "id"), "id", "left_semi")
+    fresh = order_details(with_lines_of(t, changed_ids).with_tables(pizza_orders=changed))
     write_table(merge_by_key(stored, fresh, "order_id"), out_folder, "order_details")
     return t.spark.read.parquet(f"{out_folder}/order_details.parquet")

@@ -184,6 +184,20 @@ def test_refresh_merge_twice_gives_the_same_table(spark, data_root, scratch):
     assert sorted(map(str, once.collect())) == sorted(map(str, rebuilt.select(*once.columns).collect()))
 
 
+def test_only_lines_of_the_given_orders_are_grouped(spark):
+    from ovenbird.operators.reports import daily_item_units, with_lines_of
+
+    t = golden_tables(spark)
+    first = t.order_doughs.agg(F.min("order_id").alias("order_id"))
+    some = with_lines_of(t, first)
+    for name in ("order_doughs", "order_ingredients"):
+        want = t[name].where(F.col("order_id") == first.first().order_id)
+        assert sorted(map(str, some[name].collect())) == sorted(map(str, want.collect()))
+    units = sorted(map(str, daily_item_units(t).collect()))
+    assert units and sorted(map(str, daily_item_units(t, since=0).collect())) == units
+    assert daily_item_units(t, since=100_000).isEmpty()
+
+
 def test_pizza_ids_follow_serving_order(spark, data_root, scratch):
     from .builders import collect_tables, serve_order_by_order
 
