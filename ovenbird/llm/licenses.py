@@ -1,7 +1,8 @@
 """Recognise licences in documents by their sentences.
 
-Sentences are normalised and looked up among known licence sentences; a licence is named where the
-identifiers found follow each other as one of its rules says.
+Known licence sentences are looked for in the normalised text, so line breaks, comment marks and
+punctuation within them don't matter; a licence is named where the identifiers found follow each other as
+one of its rules says.
 """
 
 from __future__ import annotations
@@ -51,12 +52,12 @@ RULES = [
 ]
 
 TELLING = "(?i)licen|permission|redistribut|warrant|free software|copyright"  # in every known sentence
-SENTENCE_END = r"(?<=[.:;!?])\s+|\n+|(?<=[a-z])\.(?=\n|$)"
+KNOWN = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
 
 
-def normalised(sentence: Column) -> Column:
+def normalised(text: Column) -> Column:
     """Lower case, with one blank for everything but ASCII letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    return F.trim(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "))
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
@@ -67,8 +68,7 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     known sentence, a null text included, has empty lists.
     """
     known = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (text, name)])
-    lookup = lambda s: known[normalised(s)]
-    sentences = F.filter(F.transform(F.filter(F.split("text", SENTENCE_END), lambda s: s.rlike(TELLING)), lookup), lambda s: s.isNotNull())
+    sentences = F.transform(F.regexp_extract_all(normalised(F.col("text")), F.lit(KNOWN), F.lit(0)), lambda s: known[s])
     found = F.when(F.col("text").rlike(TELLING), sentences)
     line = F.concat(F.lit(" "), F.array_join("sentences", "  "), F.lit(" "))
     pattern = lambda rule: " " + "  ".join(rule) + " "
