@@ -113,7 +113,7 @@ def mix_sources(
     sizes = saved(spark, documents.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "source", count_words(F.col("text")).alias("size"),
     ), "mix-sizes")
-    sources = saved(spark, source_targets(sizes), "mix-sources")
+    sources = saved(spark, source_targets(sizes, weights, most_repeats), "mix-sources")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     block_words = max(1, min(block_words, -(-total // least_slots)))
     taken = schedule(spark, sources, -(-total // block_words), block_words).groupBy("source_no", "block").agg(
