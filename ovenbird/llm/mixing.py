@@ -15,6 +15,7 @@ from ovenbird.functions.ranking import prefix_sum
 from ovenbird.llm.storage import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
+WITH_BLANKS = WORD + r"[\x20\x09-\x0D]*"
 GOLDEN = 0.6180339887498949
 CELLS = 1024  # the unit interval is cut into so many cells to look up the source of a point
 RANGES = 1024  # a source's documents, and the slots, are numbered in so many ranges at once
@@ -80,7 +81,8 @@ def schedule(spark: SparkSession, sources: DataFrame, slots: int, block_words: i
         used.join(drawn.groupBy("source_no").agg(F.count("*").alias("drawn")), "source_no", "left")
         .withColumn("drawn", F.coalesce("drawn", F.lit(0)))
         .where(F.col("drawn") < F.col("slots_due"))
-        .select("source_no", F.explode(F.sequence("drawn", F.col("slots_due") - 1)).alias("turn"), F.lit(slots).cast("long").alias("slot"))
+        .select("source_no", F.explode(F.sequence("drawn", F.col("slots_due") - 1)).alias("turn"))
+        .withColumn("slot", F.lit(slots - 1).cast("long") + F.row_number().over(Window.orderBy("turn", "source_no")))
     )
     block = F.col("turn") % F.col("blocks")
     block_size = F.least(F.lit(block_words), size - block * block_words)
@@ -94,6 +96,65 @@ def schedule(spark: SparkSession, sources: DataFrame, slots: int, block_words: i
     )
 
 
+def mix_spans(
+    spark: SparkSession, documents: DataFrame, weights: tuple[int, ...], most_repeats: int, block_words: int, least_slots: int, *kept: str,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of ``documents`` (row, doc_id, source, size and the columns ``kept``), the sources with their targets, and what each slot takes.
+
+    The latter has slot, place (in the slot, in words), row, first_word (from 0) and words.
+    """
+    rows = saved(spark, documents.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "source", count_words(F.col("text")).alias("size"), *kept,
+    ), "mix-documents")
+    sizes = rows.select("row", "doc_id", "source", "size")
+    sources = saved(spark, source_targets(sizes, weights, most_repeats), "mix-sources")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    block_words = max(1, min(block_words, -(-total // least_slots)))
+    slots = schedule(spark, sources, -(-total // block_words), block_words).select("slot", "source_no", "block", F.col("words").alias("due"))
+    order = F.xxhash64("doc_id", "size")
+    tape = prefix_sum(
+        sizes.where("size > 0").join(sources.select("source", "source_no").withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
+        .drop("named", "source").withColumns({"order": order, "range": F.floor(order / 2.0**64 * RANGES)}),
+        ["source_no"], ["order", "doc_id", "size", "row"], "size", "begin", bucket="range",
+    )
+    end = F.col("begin") + F.col("size")
+    of_block = F.sequence(F.floor(F.col("begin") / block_words), F.floor((end - 1) / block_words))
+    block_begin = F.col("block") * block_words
+    place = F.greatest(F.col("begin") - block_begin, F.lit(0))
+    spans = (
+        tape.select("row", "source_no", "begin", end.alias("end"), F.explode(of_block).alias("block"))
+        .join(slots, ["source_no", "block"])
+        .select("slot", place.alias("place"), "row", (block_begin + place - F.col("begin")).alias("first_word"),
+                (F.least(F.col("end") - block_begin, F.col("due")) - place).alias("words"))
+        .where("words > 0")
+    )
+    return rows, sources, spans
+
+
+def mix_texts(
+    spark: SparkSession,
+    documents: DataFrame,
+    weights: tuple[int, ...] = (1, 2, 3),
+    most_repeats: int = 3,
+    block_words: int = 8192,
+    least_slots: int = 65536,
+) -> DataFrame:
+    """The mix itself: slot, place, doc_id, source, first_word, words and text, to be read in order of slot and place.
+
+    A slot holds one block of a source, and each row of it the part that is from one document, with the
+    blanks after its words.  See ``mix_sources`` for the parameters.
+    """
+    rows, _, spans = mix_spans(spark, documents, weights, most_repeats, block_words, least_slots, "text")
+    of_row = spans.groupBy("row").agg(F.collect_list(F.struct("slot", "place", "first_word", "words")).alias("spans"))
+    text = F.array_join(F.slice("all_words", (F.col("span.first_word") + 1).cast("int"), F.col("span.words").cast("int")), "")
+    return (
+        rows.join(of_row, "row")
+        .select("doc_id", "source", F.regexp_extract_all("text", F.lit(WITH_BLANKS), F.lit(0)).alias("all_words"), "spans")
+        .select("doc_id", "source", "all_words", F.explode("spans").alias("span"))
+        .select("span.slot", "span.place", "doc_id", "source", "span.first_word", "span.words", text.alias("text"))
+    )
+
+
 def mix_sources(
     spark: SparkSession,
     documents: DataFrame,
@@ -110,31 +171,10 @@ def mix_sources(
     ``least_slots`` slots.  The shuffled order depends on doc_id and size alone, so reruns agree;
     rows alike in both may trade places.  Without any words, targets are 0.
     """
-    sizes = saved(spark, documents.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "source", count_words(F.col("text")).alias("size"),
-    ), "mix-sizes")
-    sources = saved(spark, source_targets(sizes, weights, most_repeats), "mix-sources")
-    total = sizes.agg(F.sum("size")).first()[0] or 0
-    block_words = max(1, min(block_words, -(-total // least_slots)))
-    taken = schedule(spark, sources, -(-total // block_words), block_words).groupBy("source_no", "block").agg(
-        F.count(F.when(F.col("words") == F.col("block_size"), 1)).alias("whole"),
-        F.coalesce(F.max(F.when(F.col("words") < F.col("block_size"), F.col("words"))), F.lit(0)).alias("part"),
-    )
-    order = F.xxhash64("doc_id", "size")
-    tape = prefix_sum(
-        sizes.join(sources.select("source", "source_no").withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-        .drop("named", "source").withColumns({"order": order, "range": F.floor(order / 2.0**64 * RANGES)}),
-        ["source_no"], ["order", "doc_id", "size", "row"], "size", "begin", bucket="range",
-    )
-    last = F.col("begin") + F.col("size") - 1
-    of_block = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("begin") / block_words), F.floor(last / block_words)))
-    start = F.greatest(F.col("begin") - F.col("block") * block_words, F.lit(0))
-    stop = F.least(last + 1 - F.col("block") * block_words, F.lit(block_words))
-    words = F.col("whole") * (stop - start) + F.greatest(F.least(stop, F.col("part")) - start, F.lit(0))
+    rows, sources, spans = mix_spans(spark, documents, weights, most_repeats, block_words, least_slots)
+    taken = spans.groupBy("row").agg(F.sum("words").alias("taken"))
     return (
-        tape.select("row", "doc_id", "source_no", "size", "begin", F.explode_outer(of_block).alias("block"))
-        .join(taken, ["source_no", "block"], "left")
-        .groupBy("row", "doc_id", "source_no", "size").agg(F.coalesce(F.sum(words), F.lit(0)).cast("long").alias("taken"))
-        .join(sources, "source_no")
-        .select("doc_id", "source", "size", "source_size", "target", "taken")
+        rows.select("row", "doc_id", F.col("source").alias("named"), "size").join(taken, "row", "left")
+        .join(sources, F.col("source").eqNullSafe(F.col("named")))
+        .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
