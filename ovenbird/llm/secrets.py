@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_LENGTH = 16
+NEAREST = r"(?s).*?[A-Za-z0-9+/_=-]{%d,}+[\"']?" % LEAST_LENGTH  # a long string with what is before it in its word
 NEIGHBOURS = 2  # words before a candidate that count
 STRING = "[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH
 COMMON_WORDS = (  # of names and paths, which secrets hold only by chance
@@ -29,8 +30,10 @@ FEATURES = ["length", "changes", "digits", "variety", "covered", "secret_word",
 
 
 def candidates(documents: DataFrame, path: str) -> DataFrame:
-    """One row per candidate: doc_id, path, position (of the word, from 0), before (the words before it) and word.
+    """One row per candidate: doc_id, path, position (of its blank-separated word, from 0), part, before and word.
 
+    A word can hold several long strings, as in URLs and minified JSON.  Each is a candidate of its own: ``part`` counts
+    them from 0, ``word`` is the part of the word that ends with it, and ``before`` the part or the words before that.
     ``path`` names the column that says where a document is from.
     """
     words = F.split("text", r"\s+")
@@ -39,7 +42,10 @@ def candidates(documents: DataFrame, path: str) -> DataFrame:
     return (
         documents.where(F.col("text").rlike(STRING)).select("doc_id", F.col(path).cast("string").alias("path"), words.alias("words"))
         .select("doc_id", "path", "words", F.explode(places).alias("position"))
-        .select("doc_id", "path", "position", before.alias("before"), F.get("words", F.col("position")).alias("word"))
+        .select("doc_id", "path", "position", before.alias("before"), F.regexp_extract_all(F.get("words", F.col("position")), F.lit(NEAREST), F.lit(0)).alias("parts"))
+        .select("doc_id", "path", "position", "before", "parts", F.posexplode("parts").alias("part", "word"))
+        .where(F.regexp_extract("word", STRING, 0).rlike("[0-9]"))
+        .select("doc_id", "path", "position", "part", F.when(F.col("part") == 0, F.col("before")).otherwise(F.get("parts", F.col("part") - 1)).alias("before"), "word")
     )
 
 
@@ -55,7 +61,7 @@ def with_features(findings: DataFrame) -> DataFrame:
         "length": size, "changes": F.try_divide(F.regexp_count("string", F.lit(change)), size), "digits": share("[^0-9]"),
         "variety": F.try_divide(F.size(F.array_distinct(F.split("string", ""))), size), "covered": 1 - share(f"(?i){COMMON_WORDS}"),
         "secret_word": flag(around, SECRET_WORDS), "example_word": flag(F.col("before"), EXAMPLE_WORDS),
-        "assigned": flag(around, r"[=:]\s*[\"']?" + STRING), "quoted": flag(F.col("word"), "^[\"']"),
+        "assigned": flag(around, r"[=:]\s*[\"']?" + STRING), "quoted": flag(F.col("word"), "[\"']" + STRING),
         "example_path": flag(F.col("path"), EXAMPLE_WORDS),
     }
     return findings.withColumn("string", string).withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in features.items()})
@@ -71,10 +77,10 @@ def train(findings: DataFrame, most: int = 20_000) -> RandomForestClassification
 
 
 def find_secrets(documents: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:
-    """One row per candidate: doc_id, position, string, score (probability of a secret) and is_secret (score of 0.5 or more).
+    """One row per candidate: doc_id, position, part, string, score (probability of a secret) and is_secret (score of 0.5 or more).
 
     Documents without candidates, null and empty texts among them, have no rows.
     """
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(candidates(documents, path)))
     score = vector_to_array("probability")[1]
-    return train(findings).transform(rows).select("doc_id", "position", "string", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    return train(findings).transform(rows).select("doc_id", "position", "part", "string", score.alias("score"), (score >= 0.5).alias("is_secret"))
