@@ -1,7 +1,13 @@
 """Replace personal numbers and dates by pseudonyms of the same format.
 
 A keyed Feistel network permutes the values of each format, so equal values get equal pseudonyms in
-all documents, different values different ones, and whoever holds the key can undo it.
+all documents, different values different ones, and whoever holds the key can undo it.  Only the digits
+count: a card, phone number or date keeps its link when it is written in another of the known formats.
+
+Known are e-mail and IPv4 addresses, US social security numbers, numbers of 13 to 19 digits, cards in groups,
+phone numbers in groups or with a leading plus, and dates as 1999-12-31, 31/12/1999 or 31.12.1999.  Dates with the
+month first are read so only where the day can't be first.  Numbers of up to 12 digits in one run, and dates with
+names of months or short years, stay as they are.
 """
 
 from __future__ import annotations
@@ -13,12 +19,20 @@ TURNS = 8
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # dates are permuted among the 73,000 days from the first on
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+OTHER_DATE = r"(?<![\d./])(?:0?[1-9]|[12]\d|3[01])(?:/(?:0?[1-9]|[12]\d|3[01])/|\.(?:0?[1-9]|1[0-2])\.)(?:19|20)\d\d(?![\d/]|\.\d)"
+DATE = f"(?:{ISO_DATE}|{OTHER_DATE})"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?<![\d+])\+?\d{0,3}[ -]?\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+PHONE = (
+    r"(?:(?<![\d+])\+?\d{0,3}[ -]?\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+    r"|(?<![\w+])\+[1-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)"
+    r"|(?<![\d+.-])(?:\d{1,3}[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
+    r"|(?<![\d+.-])0\d{2,4}[ -]\d{3,4}[ -]\d{3,4}(?![\d-]))"
+)
+CARD = r"(?<![\d.-])(?:[3-6]\d{3}|2[2-7]\d\d)(?:(?: \d{4}){3}(?: \d{1,3})?|(?:-\d{4}){3}(?:-\d{1,3})?|[ -]\d{6}[ -]\d{5})(?!\d)"
 NUMBER = r"(?<![\d.])\d{13,19}(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9\d\d)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-PERSONAL = "|".join([EMAIL, DATE, ADDRESS, PHONE, SOCIAL, NUMBER])
+PERSONAL = "|".join([EMAIL, DATE, ADDRESS, CARD, PHONE, SOCIAL, NUMBER])
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
@@ -67,23 +81,34 @@ def pseudonym(value: Column, key: str) -> Column:
     Card numbers stay valid, and other long numbers invalid or not as it comes.  An impossible date,
     such as 30 February, or one beyond the permuted days stays as it is.
     """
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    piece = lambda i: F.lpad(F.get(F.split(value, "[./]"), F.lit(i)), 2, "0")
+    year = F.right(value, F.lit(4))
+    day_first = F.try_to_date(F.concat_ws("-", year, piece(1), piece(0)), "yyyy-MM-dd")
+    month_first = F.try_to_date(F.concat_ws("-", year, piece(0), piece(1)), "yyyy-MM-dd")
+    read = F.when(value.rlike(r"^\d{4}"), F.try_to_date(value, "yyyy-MM-dd")).otherwise(F.coalesce(day_first, month_first))
+    day = F.datediff(read, F.lit(FIRST_DAY).cast("date"))
     moved = feistel(F.floor(day / DAYS[1]), day % DAYS[1], F.lit(DAYS[0]), F.lit(DAYS[1]), key, "date")
-    date = F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["a"] * DAYS[1] + moved["b"]).cast("int")), "yyyy-MM-dd")
+    other_day = F.date_add(F.lit(FIRST_DAY).cast("date"), (moved["a"] * DAYS[1] + moved["b"]).cast("int"))
+    date = (
+        F.when(value.rlike(r"^\d{4}"), F.date_format(other_day, "yyyy-MM-dd")).when(value.contains("."), F.date_format(other_day, "dd.MM.yyyy"))
+        .when(day_first.isNotNull(), F.date_format(other_day, "dd/MM/yyyy")).otherwise(F.date_format(other_day, "MM/dd/yyyy"))
+    )
     part = lambda i: F.split(value, r"\.")[i].cast("long")
     moved = feistel(part(0) * 256 + part(1), part(2) * 256 + part(3), F.lit(65536), F.lit(65536), key, "address")
     address = F.concat_ws(".", F.floor(moved["a"] / 256), moved["a"] % 256, F.floor(moved["b"] / 256), moved["b"] % 256)
-    body = F.substr(value, F.lit(1), F.length(value) - 1)
+    digits = _digits(value)
+    body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     moved_body = permute_digits(body, key, "card")
-    card = F.when(luhn_digit(body) == F.right(value, F.lit(1)), F.concat(moved_body, luhn_digit(moved_body))).otherwise(permute_digits(value, key, "number"))
+    card = F.when(luhn_digit(body) == F.right(digits, F.lit(1)), F.concat(moved_body, luhn_digit(moved_body))).otherwise(permute_digits(digits, key, "number"))
     local = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 256)
-    last = F.right(_digits(value), F.lit(10))
-    phone = F.concat(F.substr(_digits(value), F.lit(1), F.length(_digits(value)) - 10), permute_digits(last, key, "phone"))
+    last = F.right(digits, F.lit(10))
+    phone = F.concat(F.substr(digits, F.lit(1), F.greatest(F.length(digits) - 10, F.lit(0))), permute_digits(last, key, "phone"))
     return (
         F.when(value.contains("@"), F.concat(F.lit("u"), F.substring(local, 1, 12), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(value.rlike(f"^{DATE}$"), F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), date).otherwise(value))
         .when(value.rlike(f"^{ADDRESS}$"), address)
         .when(value.rlike(r"^\d+$"), card)
+        .when(value.rlike(f"^{CARD}$"), refill(value, card))
         .when(value.rlike(f"^{SOCIAL}$"), refill(value, permute_digits(_digits(value), key, "social")))
         .otherwise(refill(value, phone))
     )
