@@ -40,10 +40,10 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import serve_key
 from ..functions.ranking import choose_buckets, dense_positions, prefix_sum, uniform_bucket
-from ..schemas import DELIVERED, NOT_DELIVERED
+from ..schemas import DELIVERED, KINDS, NOT_DELIVERED
 from ..session import checkpoint_root
 from ..sources.tables import Tables
-from .inventory import free_units, union_all
+from .inventory import catalog_ids, free_units, union_all
 
 MALFORMED, NO_DOUGH, TOO_MANY, GOOD_ENOUGH, PERFECT = "malformed", "no_dough", "too_many_missing", "good_enough", "perfect"
 ROWS_PER_BUCKET = 200_000
@@ -68,7 +68,7 @@ class Allocation:
 
     orders: DataFrame
     lines: DataFrame
-    units: DataFrame
+    units: DataFrame | None
     pending: int
     buckets: int
     rounds: int
@@ -91,36 +91,36 @@ def free_unit_counts(units: DataFrame) -> DataFrame:
     return units.groupBy("kind", "item_id").agg(F.count(F.lit(1)).cast("long").alias("on_hand"))
 
 
-def _feasible_alone(lines: DataFrame, max_missing: int) -> DataFrame:
+def _feasible_alone(lines: DataFrame, max_missing: int, by: tuple[str, ...]) -> DataFrame:
     """Starting guess: accept an order when it could be made from all free stock on its own.
 
     Competition only removes stock, so an order refused here is refused in the end as well; the
     guess starts the iteration from a tighter upper bound than "accept everything".
     """
     short = F.greatest(F.col("need") - F.col("on_hand"), F.lit(0))
-    w = Window.partitionBy("order_id")
+    w = Window.partitionBy(*by, "order_id")
     dough_short = F.max(F.when(F.col("kind") == "dough", short)).over(w)
     n_missing = F.coalesce(F.sum(F.when(F.col("kind") == "ingredient", short)).over(w), F.lit(0))
     accept = F.col("wellformed") & F.coalesce(dough_short == 0, F.lit(False)) & (n_missing <= max_missing)
     return lines.withColumn("accepted", accept)
 
 
-def _shortages(lines: DataFrame, buckets: int) -> DataFrame:
+def _shortages(lines: DataFrame, buckets: int, by: tuple[str, ...]) -> DataFrame:
     """Per line: units asked earlier by accepted orders (``before``) and how short it is; per order:
     whether its dough is short and how many ingredient units are missing."""
     acc_need = F.when(F.col("accepted"), F.col("need")).otherwise(F.lit(0))
-    x = prefix_sum(lines, ["kind", "item_id"], ["serve_rank"], acc_need, "before", "_bucket", buckets=buckets)
+    x = prefix_sum(lines, [*by, "kind", "item_id"], ["serve_rank"], acc_need, "before", "_bucket", buckets=buckets)
     remaining = F.greatest(F.col("on_hand") - F.col("before"), F.lit(0))
     x = x.withColumn("short", F.greatest(F.col("need") - remaining, F.lit(0)))
-    w = Window.partitionBy("order_id")
+    w = Window.partitionBy(*by, "order_id")
     return x.withColumn("dough_short", F.max(F.when(F.col("kind") == "dough", F.col("short"))).over(w)).withColumn(
         "n_missing", F.coalesce(F.sum(F.when(F.col("kind") == "ingredient", F.col("short"))).over(w), F.lit(0))
     )
 
 
-def _round(lines: DataFrame, max_missing: int, buckets: int) -> DataFrame:
+def _round(lines: DataFrame, max_missing: int, buckets: int, by: tuple[str, ...]) -> DataFrame:
     """One step of the fixed point.  A missing dough line means the dough cannot run short."""
-    x = _shortages(lines, buckets)
+    x = _shortages(lines, buckets, by)
     accept = (
         F.col("wellformed") & (F.coalesce(F.col("dough_short"), F.lit(0)) == 0) & (F.col("n_missing") <= max_missing)
     )
@@ -133,12 +133,14 @@ def allocate(
     max_rounds: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
     serve_by: str = "placement",
+    on_hand: DataFrame | None = None,
 ) -> Allocation:
     """Decide every pending order against current free stock, as orders compete first come, first served.
 
     ``rows_per_bucket`` bounds the orders per (item, serving range) task of the running totals.
     ``serve_by`` is ``placement`` (the shop's rule: creation time, then id, null times last) or
-    ``arrival`` (order id, which intake hands out in order of arrival).
+    ``arrival`` (order id, which intake hands out in order of arrival).  ``on_hand`` (kind, item_id, on_hand) says how
+    many units are free instead of the stock tables, which then aren't read.
     """
     if serve_by not in ("placement", "arrival"):
         raise ValueError(f"unknown serving order {serve_by!r}")
@@ -179,34 +181,45 @@ def allocate(
     dough_lines = orders.where("wellformed").select(
         "order_id", F.lit("dough").alias("kind"), F.col("dough_id").alias("item_id"), F.lit(1).cast("long").alias("need")
     )
-    units = union_all([free_units(t, "dough"), free_units(t, "ingredient")])
+    units = union_all([free_units(t, "dough"), free_units(t, "ingredient")]) if on_hand is None else None
     buckets = choose_buckets(n_pending, rows_per_bucket)
     lines = (
         dough_lines.unionByName(ingredient_lines)
         .join(orders.select("order_id", "serve_rank", "wellformed"), "order_id", "inner")
-        .join(free_unit_counts(units), ["kind", "item_id"], "left")
+        .join(free_unit_counts(units) if on_hand is None else on_hand, ["kind", "item_id"], "left")
         .withColumn("on_hand", F.coalesce("on_hand", F.lit(0)).cast("long"))
         .withColumn("_bucket", uniform_bucket("serve_rank", n_pending, buckets))
     )
-    lines = _feasible_alone(lines, max_missing).checkpoint()
+    decided, lines, rounds = compete(orders, lines, buckets, max_missing, max_rounds if max_rounds is not None else n_pending + 1)
+    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket)
+
+
+def compete(
+    orders: DataFrame, lines: DataFrame, buckets: int, max_missing: int, limit: int, by: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame, int]:
+    """Decide orders from their lines (see the module's description): the decided orders, their lines and the rounds taken.
+
+    Orders and stock of different values of ``by`` have nothing to do with each other, so several cases are decided at once.
+    """
+    item, order = [*by, "kind", "item_id"], [*by, "order_id"]
+    lines = _feasible_alone(lines, max_missing, by).checkpoint()
 
     # Only lines that can change a decision are iterated: those of candidate orders (feasible on
     # their own - no other order can ever be accepted) on scarce items (candidate demand exceeds
     # free stock - any other item covers every candidate whatever the others do).
-    candidate_need = lines.where("accepted").groupBy("kind", "item_id").agg(
+    candidate_need = lines.where("accepted").groupBy(*item).agg(
         F.sum("need").alias("_need"), F.max("on_hand").alias("_on_hand")
     )
-    scarce = candidate_need.where(F.col("_need") > F.col("_on_hand")).select("kind", "item_id")
-    work = lines.where("accepted").join(scarce, ["kind", "item_id"], "left_semi")
+    scarce = candidate_need.where(F.col("_need") > F.col("_on_hand")).select(*item)
+    work = lines.where("accepted").join(scarce, item, "left_semi")
 
-    limit = max_rounds if max_rounds is not None else n_pending + 1
     rounds = 0
     previous = None
     while True:
         rounds += 1
         if rounds > max(limit, 1):
             raise NoConvergence(f"allocation did not settle in {limit} rounds")
-        work = _round(work, max_missing, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+        work = _round(work, max_missing, buckets, by).persist(StorageLevel.MEMORY_AND_DISK)
         changed = work.where(F.col("accepted") != F.col("prev_accepted")).count()
         if previous is not None:
             previous.unpersist()
@@ -222,18 +235,18 @@ def allocate(
 
     # Settle every line once with the final decisions: refused are the candidates the iteration
     # refused and every order that was no candidate.
-    refused = work.where(~F.col("accepted")).select("order_id").distinct().withColumn("_refused", F.lit(True))
+    refused = work.where(~F.col("accepted")).select(*order).distinct().withColumn("_refused", F.lit(True))
     final = (
-        lines.join(refused, "order_id", "left")
+        lines.join(refused, order, "left")
         .withColumn("accepted", F.col("accepted") & F.col("_refused").isNull())
         .drop("_refused")
     )
-    lines = _shortages(final, buckets).checkpoint()
+    lines = _shortages(final, buckets, by).checkpoint()
 
     lines = lines.withColumn(
         "take", F.when(F.col("accepted"), F.col("need") - F.col("short")).otherwise(F.lit(0)).cast("long")
     )
-    per_order = lines.groupBy("order_id").agg(
+    per_order = lines.groupBy(*order).agg(
         F.max("dough_short").alias("dough_short"), F.max("n_missing").cast("int").alias("n_missing")
     )
     n_missing = F.coalesce(F.col("n_missing"), F.lit(0))
@@ -245,14 +258,14 @@ def allocate(
         .otherwise(F.lit(PERFECT))
     )
     decided = (
-        orders.join(per_order, "order_id", "left")
+        orders.join(per_order, order, "left")
         .withColumn("outcome", outcome)
         .withColumn("n_missing", n_missing.cast("int"))
         .withColumn("accepted", F.col("outcome").isin(GOOD_ENOUGH, PERFECT))
         .withColumn("delivery_status", F.when(F.col("accepted"), F.lit(DELIVERED)).otherwise(F.lit(NOT_DELIVERED)))
         .drop("dough_short")
     )
-    return Allocation(decided, lines, units, n_pending, buckets, rounds, rows_per_bucket)
+    return decided, lines, rounds
 
 
 # ---------------------------------------------------------------------------- derived results
@@ -324,10 +337,12 @@ def assign_stock_units(t: Tables, max_missing: int = 2) -> DataFrame:
 
 
 def order_feasibility(t: Tables, max_missing: int = 2) -> DataFrame:
-    """Whether each pending order could be made now, judged alone against all current free stock."""
+    """Whether each pending order could be made now, judged alone against all current free stock.
+
+    Units of items missing from the catalog aren't stock, as in ``allocate``.
+    """
     pending = _pending(t).select("order_id")
-    units = union_all([free_units(t, "dough", catalog_only=False), free_units(t, "ingredient", catalog_only=False)])
-    free = free_unit_counts(units)
+    free = free_unit_counts(union_all([free_units(t, "dough"), free_units(t, "ingredient")]))
     free_dough = free.where(F.col("kind") == "dough").select(F.col("item_id").alias("dough_id"), F.col("on_hand").alias("_dough_free"))
     free_ingr = free.where(F.col("kind") == "ingredient").select(F.col("item_id").alias("ingredient_id"), "on_hand")
     doughs = (
@@ -354,8 +369,10 @@ def order_feasibility(t: Tables, max_missing: int = 2) -> DataFrame:
 # tested against a plain order-by-order loop).
 ORDER_FEASIBILITY_SQL = """
 WITH pending AS (SELECT id AS order_id FROM pizza_orders WHERE delivery_status IS NULL),
-fd AS (SELECT dough_id, count(DISTINCT id) AS free FROM stock_doughs WHERE pizza_id IS NULL GROUP BY dough_id),
-fi AS (SELECT ingredient_id, count(DISTINCT id) AS free FROM stock_ingredients WHERE pizza_id IS NULL GROUP BY ingredient_id),
+fd AS (SELECT dough_id, count(DISTINCT id) AS free FROM stock_doughs
+       WHERE pizza_id IS NULL AND dough_id IN (SELECT id FROM doughs) GROUP BY dough_id),
+fi AS (SELECT ingredient_id, count(DISTINCT id) AS free FROM stock_ingredients
+       WHERE pizza_id IS NULL AND ingredient_id IN (SELECT id FROM ingredients) GROUP BY ingredient_id),
 d AS (SELECT order_id, count(*) AS n, min(dough_id) AS dough_id FROM order_doughs GROUP BY order_id),
 m AS (
     SELECT l.order_id, sum(greatest(l.n - coalesce(fi.free, 0), 0)) AS n_missing
@@ -391,3 +408,32 @@ def late_order_impact(t: Tables, max_missing: int = 2) -> DataFrame:
         .where(F.col("outcome") != F.col("outcome_by_arrival"))
         .select("order_id", "created_at", "placement_rank", "arrival_rank", "outcome", "outcome_by_arrival")
     )
+
+
+def restock_value(t: Tables, max_missing: int = 2) -> DataFrame:
+    """Per catalog item, how many more pending orders would be delivered, and made perfect, if it alone never ran out.
+
+    Only items that an order found missing can change anything.  For each of them all pending orders are decided
+    again, all items together with the item as a further key.  A gain can be negative, because orders saved
+    early use stock that later ones needed.
+    """
+    base = allocate(t, max_missing)
+    found_missing = base.lines.where(F.col("wellformed") & (F.col("short") > 0)).select("kind", "item_id").distinct()
+    catalog = union_all([catalog_ids(t, k).withColumn("kind", F.lit(k)) for k in KINDS])
+    scarce = [F.struct(F.lit(r.kind).alias("kind"), F.lit(r.item_id).alias("item_id")) for r in found_missing.join(catalog, ["kind", "item_id"]).collect()]
+    counts = [F.count_if("accepted").alias("delivered"), F.count_if(F.col("outcome") == PERFECT).alias("perfect")]
+    if not scarce:
+        return catalog.select("kind", "item_id", *[F.lit(0).cast("long").alias(c) for c in ("gained_delivered", "gained_perfect")])
+
+    each_case = F.explode(F.array(*scarce)).alias("case")  # at most one case for each item on the menu
+    orders = base.orders.where("wellformed").select("order_id", "serve_rank", "wellformed", each_case)
+    endless = (F.col("kind") == F.col("case.kind")) & (F.col("item_id") == F.col("case.item_id"))
+    lines = (
+        base.lines.where("wellformed").select("order_id", "kind", "item_id", "need", "serve_rank", "wellformed", "on_hand", "_bucket", each_case)
+        .withColumn("on_hand", F.when(endless, F.lit(1 << 60)).otherwise(F.col("on_hand")))
+    )
+    decided, _, _ = compete(orders, lines, base.buckets, max_missing, base.pending + 1, by=("case",))
+    then = decided.groupBy("case").agg(*counts).select("case.*", "delivered", "perfect")
+    now = base.orders.agg(*[c.alias(n) for c, n in zip(counts, ("delivered_now", "perfect_now"))]).first()
+    gain = lambda c, before: F.coalesce(F.col(c) - before, F.lit(0)).cast("long").alias(f"gained_{c}")
+    return catalog.join(then, ["kind", "item_id"], "left").select("kind", "item_id", gain("delivered", now.delivered_now), gain("perfect", now.perfect_now))

@@ -107,9 +107,9 @@ def _catalog_flags(t: Tables) -> DataFrame:
     return union_all([catalog_ids(t, k).withColumn("kind", F.lit(k)) for k in KINDS]).withColumn("_known", F.lit(True))
 
 
-def _free_counts(t: Tables) -> DataFrame:
+def _free_counts(t: Tables, catalog_only: bool = True) -> DataFrame:
     return union_all(
-        [free_units(t, k).groupBy("kind", "item_id").agg(F.count(F.lit(1)).cast("long").alias("on_hand")) for k in KINDS]
+        [free_units(t, k, catalog_only).groupBy("kind", "item_id").agg(F.count(F.lit(1)).cast("long").alias("on_hand")) for k in KINDS]
     )
 
 
@@ -148,14 +148,14 @@ def supply_deficit(t: Tables) -> DataFrame:
 
 def supply_deficit_as_coded(t: Tables, include_unknown: bool = True) -> DataFrame:
     """Reorder quantities with the original arithmetic: targets grouped by (kind, item, quantity),
-    ``matched`` = rows in the group x free units, deficit = greatest(target - matched, 0)."""
+    ``matched`` = rows in the group x free units, deficit = greatest(target - matched, 0).
+
+    Items missing from the catalog count like others; ``include_unknown=False`` leaves them out."""
     groups = supply_targets(t).groupBy("kind", "item_id", "target").agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = groups.join(_catalog_flags(t), ["kind", "item_id"], "left")
     if not include_unknown:
-        flagged = flagged.where(F.col("_known"))
-    joined = flagged.join(_free_counts(t), ["kind", "item_id"], "left")
-    free = F.when(F.col("_known"), F.coalesce("on_hand", F.lit(0))).otherwise(F.lit(0))
-    return joined.select(
+        groups = groups.join(_catalog_flags(t), ["kind", "item_id"], "left_semi")
+    free = F.coalesce("on_hand", F.lit(0))
+    return groups.join(_free_counts(t, catalog_only=not include_unknown), ["kind", "item_id"], "left").select(
         "kind",
         "item_id",
         "target",
@@ -333,10 +333,8 @@ SUPPLY_DEFICIT_AS_CODED_SQL = f"""
 WITH {_CATALOG_CTE},
 groups AS (SELECT kind, item_id, target, count(*) AS n FROM targets GROUP BY kind, item_id, target),
 matched AS (
-    SELECT g.kind, g.item_id, g.target,
-           g.n * CASE WHEN c.item_id IS NULL THEN 0 ELSE coalesce(k.on_hand, 0) END AS matched
+    SELECT g.kind, g.item_id, g.target, g.n * coalesce(k.on_hand, 0) AS matched
     FROM groups g
-    LEFT JOIN catalog c ON c.kind = g.kind AND c.item_id = g.item_id
     LEFT JOIN counts k ON k.kind = g.kind AND k.item_id = g.item_id
 )
 SELECT kind, item_id, target, matched, greatest(target - matched, 0) AS deficit FROM matched

@@ -125,3 +125,33 @@ def test_late_order_impact_matches_both_serving_orders(spark, data_root, sf):
     want = {o: (placed[o][0], arrived[o][0]) for o in placed if placed[o][0] != arrived[o][0]}
     got = {r.order_id: (r.outcome, r.outcome_by_arrival) for r in allocation.late_order_impact(t).collect()}
     assert got == want and len(want) > 0
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_restock_value_matches_a_plain_loop_per_item(spark, data_root, sf):
+    t = load_tables(spark, os.path.join(data_root, sf))
+    data = collect_tables(t)
+
+    def totals(tables):
+        outcome = [o for o, _ in serve_order_by_order(tables)[0].values()]
+        return outcome.count("perfect") + outcome.count("good_enough"), outcome.count("perfect")
+
+    now, want = totals(data), {}
+    for kind, stock, catalog in (("dough", "stock_doughs", "doughs"), ("ingredient", "stock_ingredients", "ingredients")):
+        for item in [r[0] for r in data[catalog]]:
+            plenty = [(10**9 + i, item, None) for i in range(2000)]  # more than all pending orders ask for
+            then = totals({**data, stock: data[stock] + plenty})
+            want[kind, item] = (then[0] - now[0], then[1] - now[1])
+    got = {(r.kind, r.item_id): (r.gained_delivered, r.gained_perfect) for r in allocation.restock_value(t).collect()}
+    assert got == want and (sf != "odd" or any(g != (0, 0) for g in got.values()))
+
+
+def test_units_of_unknown_items_are_no_stock_for_feasibility(spark):
+    # made-up shop whose stock names a dough and an ingredient that aren't on the menu
+    t = make_tables(
+        spark, doughs=[(1, "a", "a")], ingredients=[(1, "i", "x")],
+        pizza_orders=[(i, 1, None, T0, None, None) for i in (1, 2, 3)], order_doughs=[(1, 1), (2, 999), (3, 1)], order_ingredients=[(1, 1)] + [(3, 999)] * 3,
+        stock_doughs=[(1, 1, None), (2, 999, None)], stock_ingredients=[(1, 1, None)] + [(i, 999, None) for i in range(2, 6)],
+    )
+    got = {r.order_id: (r.feasible, r.n_missing) for r in allocation.order_feasibility(t).collect()}
+    assert got == {1: (True, 0), 2: (False, 0), 3: (False, 3)}

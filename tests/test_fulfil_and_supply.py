@@ -218,3 +218,13 @@ def test_pizza_ids_follow_serving_order(spark, data_root, scratch):
     want = {oid: top + i for i, oid in enumerate(delivered, start=1)}
     got = {r.order_id: r.pizza_id for r in fulfil(t, NOW, f"{scratch}/p").settled.where("pizza_id IS NOT NULL").collect()}
     assert got == want
+
+
+def test_original_arithmetic_counts_units_of_unknown_items(spark):
+    # made-up shop: target 5 for a dough that isn't on the menu but has two free units
+    t = make_tables(
+        spark, doughs=[(1, "a", "a")], supply_doughs=[(999, 5), (1, 4), (1, 4)], stock_doughs=[(1, 999, None), (2, 999, None), (3, 1, None)],
+    )
+    got = {(r.item_id, r.target): (r.matched, r.deficit) for r in inventory.supply_deficit_as_coded(t).collect()}
+    assert got == {(999, 5): (2, 3), (1, 4): (2, 2)}
+    assert [r.item_id for r in inventory.supply_log(t).collect()] == [1]
