@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import allocation, approx, baskets, clients, forecast, inventory, quality, reports, sampling
 from .plans import cycle, fulfil as fulfil_plan, intake, sql_views
-from .session import work_dir
+from .session import checkpoint_root, work_dir
 from .sources import export, tables as tables_io
 from .sources.tables import Tables, load_tables
 
@@ -36,7 +36,7 @@ def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def intake_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Turn raw order requests into pending orders and order lines; reject bad requests whole."""
-    return intake.ingest_orders(_t(spark, folder), work_dir(spark, "intake_orders"))
+    return intake.ingest_once(_t(spark, folder), f"{checkpoint_root(spark)}/ovenbird-runs/intake_orders")
 
 
 # ---------------------------------------------------------------------------- stock
@@ -140,6 +140,11 @@ def late_order_impact(spark, folder):
     return allocation.late_order_impact(_t(spark, folder))
 
 
+def restock_value(spark, folder):
+    """What each item would gain in delivered and perfect orders if it never ran out."""
+    return allocation.restock_value(_t(spark, folder))
+
+
 def order_feasibility(spark, folder):
     """Whether each pending order could be made now, judged alone against all free stock."""
     return allocation.order_feasibility(_t(spark, folder))
@@ -377,6 +382,11 @@ def daily_shop_cycle(spark, folder):
     return cycle.daily_shop_cycle(_t(spark, folder), SHOP_NOW, work_dir(spark, "daily_shop_cycle"))
 
 
+def catch_up_shop_days(spark, folder):
+    """The shop cycle for each day of requests in turn; one row of counts per day."""
+    return cycle.catch_up_shop_days(_t(spark, folder), work_dir(spark, "catch_up_shop_days"))
+
+
 def flagship(spark: SparkSession, folder: str) -> DataFrame:
     """How many units of each dough and ingredient must be reordered."""
     return supply_deficit(spark, folder).orderBy("kind", "item_id")

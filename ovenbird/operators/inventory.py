@@ -125,19 +125,23 @@ def target_problems(t: Tables) -> DataFrame:
     ).where(F.col("problem").isNotNull())
 
 
+def usable_targets(t: Tables) -> DataFrame:
+    """The target of every catalog item that has exactly one, repeated rows aside: (kind, item_id, target)."""
+    return (
+        supply_targets(t).distinct()
+        .withColumn("_targets", F.count(F.lit(1)).over(Window.partitionBy("kind", "item_id")))
+        .where(F.col("_targets") == 1)
+        .join(_catalog_flags(t), ["kind", "item_id"], "left_semi")
+        .drop("_targets")
+    )
+
+
 def supply_deficit(t: Tables) -> DataFrame:
-    """Units to reorder per item under the documented rules.
+    """Units to reorder per item under the documented rules: deficit = greatest(target - on_hand, 0).
 
-    Exact repeated target rows count once; items with several different targets or naming no
-    catalog item get no row; deficit = greatest(target - on_hand, 0).
+    Items without a usable target get no row.
     """
-    distinct = supply_targets(t).distinct()
-    usable = (
-        distinct.withColumn("_targets", F.count(F.lit(1)).over(Window.partitionBy("kind", "item_id")))
-        .where(F.col("_targets") == 1)
-        .join(_catalog_flags(t), ["kind", "item_id"], "inner")
-    )
-    return usable.join(_free_counts(t), ["kind", "item_id"], "left").select(
+    return usable_targets(t).join(_free_counts(t), ["kind", "item_id"], "left").select(
         "kind",
         "item_id",
         "target",

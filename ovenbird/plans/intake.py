@@ -7,14 +7,18 @@ above the largest existing one, in order of (received_at, request_id).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import dense_positions
-from ..sources.tables import Tables
-from .store import write_table
+from ..sources.tables import Tables, table_path
+from .store import earlier_rows, exists, version_of, write_batch, write_table
 
 REQUEST_FIELDS = ("received_at", "created_at", "client_id", "dough_id", "ingredient_ids")
+DECISION_COLUMNS = ("request_id", "order_id", "accepted", "reason", "n_lines", *REQUEST_FIELDS)
+LAST_WRITTEN = "request_rejects"  # of the tables of a run
 
 
 def first_copies(requests: DataFrame) -> DataFrame:
@@ -102,17 +106,52 @@ def ingest_orders(t: Tables, out_dir: str, requests: DataFrame | None = None, ta
     folder with the same rows, so nothing is written twice.  Requests whose ids are in ``taken``,
     the decisions of earlier runs, are left out.
     """
+    last = None
     if taken is not None:
         requests = (t.order_requests if requests is None else requests).join(taken.select("request_id"), "request_id", "left_anti")
-    decisions = intake_decisions(t, requests)
-    cols = ["request_id", "order_id", "accepted", "reason", "n_lines", *REQUEST_FIELDS]
-    write_table(decisions.select(*cols), out_dir, "intake_decisions")
+        if "order_id" in taken.columns:  # their orders need not be in the tables yet
+            last = max(x or 0 for x in (taken.agg(F.max("order_id")).first()[0], t.pizza_orders.agg(F.max("id")).first()[0]))
+    decisions = intake_decisions(t, requests, last)
+    write_table(decisions.select(*DECISION_COLUMNS), out_dir, "intake_decisions")
     written = t.spark.read.parquet(f"{out_dir}/intake_decisions.parquet")
     for name, df in intake_outputs(written).items():
         write_table(df, out_dir, name)
-    return t.spark.read.parquet(f"{out_dir}/intake_decisions.parquet").select(
-        "request_id", "order_id", "accepted", "reason", "n_lines"
-    )
+    return read_decisions(t.spark, out_dir)
+
+
+def read_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(table_path(folder, "intake_decisions")).select("request_id", "order_id", "accepted", "reason", "n_lines")
+
+
+def ingest_batch(t: Tables, out_dir: str, requests: DataFrame, batch: int, column: str, last_order_id: int | None = None) -> DataFrame:
+    """Intake of one batch of requests in a chain of batches, written as partition ``column=batch`` of each table.
+
+    Requests that an earlier batch has decided are ignored.  New order ids continue from ``last_order_id``, or from the
+    largest one there is.  A replayed batch writes the same partition again.  Returns its decisions as written.
+    """
+    spark = t.spark
+    seen = earlier_rows(spark, out_dir, "intake_decisions", "request_id bigint, order_id bigint", column, batch)
+    if seen is not None:
+        requests = requests.join(seen.select("request_id").distinct(), "request_id", "left_anti")
+    decisions = intake_decisions(t, requests, last_order_id).select(*DECISION_COLUMNS)
+    write_batch(decisions, out_dir, "intake_decisions", batch, column)
+    written = spark.read.schema(decisions.schema.add(column, "long")).parquet(table_path(out_dir, "intake_decisions")).where(F.col(column) == batch).drop(column)
+    for name, df in intake_outputs(written).items():
+        write_batch(df, out_dir, name, batch, column)
+    return written
+
+
+def ingest_once(t: Tables, root: str) -> DataFrame:
+    """``ingest_orders`` under ``root``, in a folder named for the tables as they are now.
+
+    A rerun over the same tables finds the finished run and writes nothing; one that was stopped is run again.
+    """
+    paths = [table_path(t.folder, name) for name in ("order_requests", "patrons", "doughs", "ingredients", "pizza_orders")]
+    versions = ";".join(f"{path} {version_of(t.spark, path)}" for path in paths)
+    folder = f"{root}/{hashlib.sha256(versions.encode()).hexdigest()[:32]}"
+    if exists(t.spark, f"{table_path(folder, LAST_WRITTEN)}/_SUCCESS"):
+        return read_decisions(t.spark, folder)
+    return ingest_orders(t, folder)
 
 
 # Reference SQL of intake over the whole request table.

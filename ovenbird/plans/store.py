@@ -9,7 +9,7 @@ inputs overwrites its folder with the same rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,6 +60,21 @@ def exists(spark, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def earlier_rows(spark: SparkSession, folder: str, name: str, schema: str, column: str, before: int) -> DataFrame | None:
+    """What earlier batches wrote to a table; the schema is given because batches that wrote no rows left no files."""
+    path = table_path(folder, name)
+    if not exists(spark, path):
+        return None
+    return spark.read.schema(f"{schema}, {column} bigint").parquet(path).where(F.col(column) < before)
+
+
+def version_of(spark: SparkSession, path: str) -> str:
+    """Size and time of the last change of a file or folder, which tell whether a job has seen it as it is."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{fs.getContentSummary(hpath).getLength()}@{fs.getFileStatus(hpath).getModificationTime()}"
+
+
 def read_table(spark, folder: str, name: str, schema=None) -> DataFrame:
     path = table_path(folder, name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
