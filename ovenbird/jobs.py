@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import allocation, approx, baskets, clients, forecast, inventory, quality, reports, sampling
-from .plans import cycle, fulfil as fulfil_plan, intake, sql_views
+from .plans import conform, cycle, fulfil as fulfil_plan, intake, sql_views, summaries
 from .session import checkpoint_root, work_dir
 from .sources import export, tables as tables_io
 from .sources.tables import Tables, load_tables
@@ -382,6 +382,24 @@ def daily_shop_cycle(spark, folder):
     return cycle.daily_shop_cycle(_t(spark, folder), SHOP_NOW, work_dir(spark, "daily_shop_cycle"))
 
 
+def conform_shop_tables(spark, folder):
+    """Load the raw extracts into tables that keep every constraint; rows in, kept and quarantined per table."""
+    return conform.conform_shop_tables(_t(spark, folder), work_dir(spark, "conform_shop_tables"))[1]
+
+
+def merge_clients(spark, folder):
+    """One record for each client registered more than once, with their orders moved to it."""
+    return clients.merge_clients(_t(spark, folder), work_dir(spark, "merge_clients"))
+
+
+def kpis_any_period(spark, folder):
+    """KPIs of the 7 and 28 days up to every day, from stored daily summaries."""
+    run = work_dir(spark, "kpis_any_period")
+    summaries.store_daily_summaries(_t(spark, folder), run)
+    stored = summaries.daily_summaries(spark, run)
+    return summaries.kpis_of_periods(stored, summaries.trailing_periods(stored))
+
+
 def catch_up_shop_days(spark, folder):
     """The shop cycle for each day of requests in turn; one row of counts per day."""
     return cycle.catch_up_shop_days(_t(spark, folder), work_dir(spark, "catch_up_shop_days"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import expressions as X
+from ..plans.store import write_table
 from ..sources.tables import Tables
 
 
@@ -129,3 +130,51 @@ WITH k AS (SELECT id, lower(trim(email)) AS email_key FROM patrons WHERE email I
 g AS (SELECT email_key, min(id) AS canonical_id FROM k GROUP BY email_key HAVING count(*) >= 2)
 SELECT k.id, g.canonical_id, k.email_key FROM k JOIN g ON g.email_key = k.email_key
 """
+
+
+# ---------------------------------------------------------------------------- merging
+
+CLIENT_FIELDS = ("name", "surname", "email", "phone", "avatar_url")
+
+
+def merge_clients(t: Tables, out_dir: str) -> DataFrame:
+    """Merge clients registered more than once into one each, under the smallest id, and move their orders to it.
+
+    Clients belong together as in ``duplicate_clients``.  Each field is that of the smallest id that has one.  Writes the
+    merged clients (``patrons``), all orders with surviving client ids (``pizza_orders``) and the ids that were merged
+    into another (``client_ids``: id, client_id).  Returns the clients with n_merged, the rows merged, and n_orders.
+    """
+    spark, email = t.spark, X.email_key("email")
+    group = F.struct(email.alias("email"), F.when(email.isNull(), F.col("id")).alias("alone"))
+    first = [F.min(F.when(F.col(c).isNotNull(), F.struct("id", c)))[c].alias(c) for c in CLIENT_FIELDS]
+    merged = t.patrons.groupBy(group.alias("group")).agg(F.min("id").alias("id"), *first, F.count(F.lit(1)).alias("n_merged"))
+    clients = write_table(merged.drop("group"), out_dir, "patrons")
+
+    moved = duplicate_clients(t).where("id <> canonical_id").select("id", F.col("canonical_id").alias("client_id")).distinct()
+    moved = spark.read.parquet(write_table(moved, out_dir, "client_ids"))
+    new_ids = moved.select(F.col("id").alias("client_id"), F.col("client_id").alias("_survivor"))
+    orders = t.pizza_orders.join(new_ids, "client_id", "left").withColumn("client_id", F.coalesce("_survivor", "client_id"))
+    orders = spark.read.parquet(write_table(orders.select(*t.pizza_orders.columns), out_dir, "pizza_orders"))
+
+    per_client = orders.groupBy(F.col("client_id").alias("id")).agg(F.count(F.lit(1)).alias("n_orders"))
+    return spark.read.parquet(clients).join(per_client, "id", "left").select("id", *CLIENT_FIELDS, "n_merged", F.coalesce("n_orders", F.lit(0)).alias("n_orders"))
+
+
+MERGE_CLIENTS_SQL = """
+WITH keyed AS (
+    SELECT *, CASE WHEN trim(email) <> '' THEN lower(trim(email)) END AS k FROM patrons
+),
+survivor AS (
+    SELECT *, CASE WHEN k IS NULL THEN id ELSE min(id) OVER (PARTITION BY k) END AS client FROM keyed
+),
+orders AS (
+    SELECT s.client, count(*) AS n FROM pizza_orders o JOIN survivor s ON s.id = o.client_id GROUP BY s.client
+)
+SELECT s.client AS id,
+       arg_min(name, id) FILTER (WHERE name IS NOT NULL) AS name, arg_min(surname, id) FILTER (WHERE surname IS NOT NULL) AS surname,
+       arg_min(email, id) FILTER (WHERE email IS NOT NULL) AS email, arg_min(phone, id) FILTER (WHERE phone IS NOT NULL) AS phone,
+       arg_min(avatar_url, id) FILTER (WHERE avatar_url IS NOT NULL) AS avatar_url,
+       count(*) AS n_merged, coalesce(any_value(o.n), 0) AS n_orders
+FROM survivor s LEFT JOIN orders o ON o.client = s.client
+GROUP BY s.client
+"""

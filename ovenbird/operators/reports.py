@@ -121,7 +121,7 @@ def pending_orders(t: Tables, now) -> DataFrame:
 
 # ---------------------------------------------------------------------------- KPIs
 
-def _kpi_columns(perfect_flag: str = "_perfect"):
+def kpi_counts(perfect_flag: str = "_perfect"):
     s = F.col("delivery_status")
     delivered = F.count_if(s == DELIVERED)
     denied = F.count_if(s == NOT_DELIVERED)
@@ -141,7 +141,7 @@ def _with_rates(df: DataFrame) -> DataFrame:
     ).withColumn("perfect_rate", F.try_divide(F.col("perfect").cast("double"), F.col("delivered").cast("double")))
 
 
-def _orders_with_perfect(t: Tables) -> DataFrame:
+def orders_with_perfect(t: Tables) -> DataFrame:
     perfect = perfect_orders(t).withColumn("_perfect", F.lit(True))
     return (
         t.pizza_orders.withColumnRenamed("id", "order_id")
@@ -152,24 +152,24 @@ def _orders_with_perfect(t: Tables) -> DataFrame:
 
 def order_kpis(t: Tables, by=()) -> DataFrame:
     """Headline KPIs (counts by status, perfect pizzas, delivery and perfect rates), optionally grouped."""
-    o = _orders_with_perfect(t)
+    o = orders_with_perfect(t)
     if by:
-        return _with_rates(o.groupBy(*by).agg(*_kpi_columns()))
-    return _with_rates(o.agg(*_kpi_columns()))
+        return _with_rates(o.groupBy(*by).agg(*kpi_counts()))
+    return _with_rates(o.agg(*kpi_counts()))
 
 
 def daily_kpis(t: Tables) -> DataFrame:
     """The headline KPIs per UTC day of order creation (null day for orders without a time)."""
-    o = _orders_with_perfect(t).withColumn("day", X.utc_date("created_at"))
-    return _with_rates(o.groupBy("day").agg(*_kpi_columns()))
+    o = orders_with_perfect(t).withColumn("day", X.utc_date("created_at"))
+    return _with_rates(o.groupBy("day").agg(*kpi_counts()))
 
 
 def kpis_by_dough(t: Tables) -> DataFrame:
     """The headline KPIs per requested dough; orders without exactly one dough line share a null row."""
     one = t.order_doughs.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"), F.min("dough_id").alias("_d"))
     dough = one.select("order_id", F.when(F.col("_n") == 1, F.col("_d")).alias("dough_id"))
-    o = _orders_with_perfect(t).join(dough, "order_id", "left")
-    return _with_rates(o.groupBy("dough_id").agg(*_kpi_columns()))
+    o = orders_with_perfect(t).join(dough, "order_id", "left")
+    return _with_rates(o.groupBy("dough_id").agg(*kpi_counts()))
 
 
 # ---------------------------------------------------------------------------- dispatch latency

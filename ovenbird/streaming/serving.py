@@ -23,7 +23,7 @@ from ..operators.inventory import catalog_ids, expand_units, free_units, union_a
 from ..plans.fulfil import largest_pizza_id
 from ..plans.intake import REQUEST_FIELDS, ingest_batch, intake_outputs
 from ..plans.store import exists, write_batch, write_table
-from ..schemas import KINDS
+from ..schemas import KINDS, SCHEMAS
 from ..sources.tables import Tables, table_path
 from .jobs import start_query
 
@@ -36,6 +36,7 @@ POSITIONS_SCHEMA = "kind string, item_id bigint, position bigint, unit_id bigint
 ITEMS_SCHEMA = "kind string, item_id bigint, free bigint, served bigint"
 PIECES_PER_BATCH = 1_000_000_000  # far more than the supply events that a batch can hold
 ITEM = ["kind", "item_id"]
+LINES = ("order_doughs", "order_ingredients")  # rows that name an order id not given out yet count once it is
 
 
 @dataclass
@@ -130,6 +131,8 @@ def _begin(t: Tables, folder: str, now, max_missing: int) -> None:
     items = menu.join(free, ITEM, "left").select(*ITEM, F.coalesce("on_hand", F.lit(0)).alias("free"), F.lit(0).cast("long").alias("served"))
     largest = lambda name: t[name].agg(F.max("id")).first()[0] or 0
     counters = Counters(largest("pizza_orders"), largest_pizza_id(t), largest("stock_doughs"), largest("stock_ingredients"))
+    for lines in LINES:
+        write_table(t[lines].where(F.col("order_id") > counters.order), f"{folder}/state", f"{lines}_ahead")
     _serve(t, folder, -1, "start", State(items, counters), "placement", now, max_missing)
 
 
@@ -151,7 +154,8 @@ def stream_fulfil(
         written = ingest_batch(t, out_dir, part, piece, "piece", state.counters.order)
         new = intake_outputs(written)
         last = written.agg(F.max("order_id")).first()[0] or state.counters.order
-        return t.with_tables(**{name: new[f"{name}_added"] for name in ("pizza_orders", "order_doughs", "order_ingredients")}), replace(state.counters, order=last)
+        lines = {n: new[f"{n}_added"].unionByName(spark.read.schema(SCHEMAS[n]).parquet(table_path(f"{out_dir}/state", f"{n}_ahead"))) for n in LINES}
+        return t.with_tables(pizza_orders=new["pizza_orders_added"], **lines), replace(state.counters, order=last)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         state = _saved_state(spark, out_dir, "start" if batch_id == 0 else f"batch-{batch_id - 1}")

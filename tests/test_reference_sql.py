@@ -6,7 +6,7 @@ import pytest
 
 from ovenbird import jobs
 from ovenbird.operators import allocation, baskets, clients, inventory, quality, reports, sampling
-from ovenbird.plans import intake, sql_views
+from ovenbird.plans import conform, intake, sql_views
 from ovenbird.sources import tables
 
 from .compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
@@ -62,6 +62,8 @@ CASES = {
     "sample_stock_units": (jobs.sample_stock_units, sampling.SAMPLE_STOCK_UNITS_SQL),
     "days_of_cover": (jobs.days_of_cover, reports.DAYS_OF_COVER_SQL),
     "dispatch_sla": (jobs.dispatch_sla, reports.DISPATCH_SLA_SQL),
+    "conform_shop_tables": (jobs.conform_shop_tables, conform.CONFORM_SHOP_TABLES_SQL),
+    "merge_clients": (jobs.merge_clients, clients.MERGE_CLIENTS_SQL),
     "register_sql_views": (jobs.register_sql_views, sql_views.REGISTERED_VIEW_COUNTS_SQL),
 }
 
