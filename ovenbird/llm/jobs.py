@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import decontamination, exact_dedup, language_model, licenses, mixing, near_dedup, pseudonyms, quality, toxicity
+from ovenbird.llm import decontamination, exact_dedup, known_secrets, language_model, licenses, mixing, near_dedup, pseudonyms, quality, secrets, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,6 +55,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return with_verdict(quality.score(documents, network), bucket == 0, 0.3)
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Strings that could be secrets, each with its probability, learned from those of known formats."""
+    documents = table(spark, folder, "documents")
+    return secrets.find_secrets(documents, known_secrets.labelled(documents))
+
+
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names or quotes."""
     return licenses.find_licenses(table(spark, folder, "documents"))

@@ -1,10 +1,11 @@
 """Replace personal numbers and dates by pseudonyms of the same format.
 
 A keyed Feistel network permutes the values of each format, so equal values get equal pseudonyms in
-all documents, different values different ones, and whoever holds the key can undo it.  Only the digits
+all documents, different values different ones, and whoever holds the key can undo it.  Names of e-mail addresses are
+hashed instead, which can't be undone.  Of numbers, only the digits
 count: a card, phone number or date keeps its link when it is written in another of the known formats.
 
-Known are e-mail and IPv4 addresses, US social security numbers, numbers of 13 to 19 digits, cards in groups,
+Known are e-mail and IPv4 addresses, US social security numbers, card numbers of 13 to 19 digits, also in groups,
 phone numbers in groups or with a leading plus, and dates as 1999-12-31, 31/12/1999 or 31.12.1999.  Dates with the
 month first are read so only where the day can't be first.  Numbers of up to 12 digits in one run, and dates with
 names of months or short years, stay as they are.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 TURNS = 8
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)  # dates are permuted among the 73,000 days from the first on
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9_%+-][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,16}[A-Za-z]{2,}"  # bounded, or else a long run of dots overflows the stack
 ISO_DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 OTHER_DATE = r"(?<![\d./])(?:0?[1-9]|[12]\d|3[01])(?:/(?:0?[1-9]|[12]\d|3[01])/|\.(?:0?[1-9]|1[0-2])\.)(?:19|20)\d\d(?![\d/]|\.\d)"
 DATE = f"(?:{ISO_DATE}|{OTHER_DATE})"
@@ -78,8 +79,8 @@ def refill(form: Column, digits: Column) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches.
 
-    Card numbers stay valid, and other long numbers invalid or not as it comes.  An impossible date,
-    such as 30 February, or one beyond the permuted days stays as it is.
+    Card numbers stay valid.  What isn't valid stays as it is: a long number whose check digit is wrong, such as a time in
+    milliseconds, an impossible date, such as 30 February, or a date beyond the permuted days.
     """
     piece = lambda i: F.lpad(F.get(F.split(value, "[./]"), F.lit(i)), 2, "0")
     year = F.right(value, F.lit(4))
@@ -99,7 +100,8 @@ def pseudonym(value: Column, key: str) -> Column:
     digits = _digits(value)
     body = F.substr(digits, F.lit(1), F.length(digits) - 1)
     moved_body = permute_digits(body, key, "card")
-    card = F.when(luhn_digit(body) == F.right(digits, F.lit(1)), F.concat(moved_body, luhn_digit(moved_body))).otherwise(permute_digits(digits, key, "number"))
+    valid = luhn_digit(body) == F.right(digits, F.lit(1))
+    card = F.concat(moved_body, luhn_digit(moved_body))
     local = F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(value)), 256)
     last = F.right(digits, F.lit(10))
     phone = F.concat(F.substr(digits, F.lit(1), F.greatest(F.length(digits) - 10, F.lit(0))), permute_digits(last, key, "phone"))
@@ -107,8 +109,7 @@ def pseudonym(value: Column, key: str) -> Column:
         F.when(value.contains("@"), F.concat(F.lit("u"), F.substring(local, 1, 12), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(value.rlike(f"^{DATE}$"), F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), date).otherwise(value))
         .when(value.rlike(f"^{ADDRESS}$"), address)
-        .when(value.rlike(r"^\d+$"), card)
-        .when(value.rlike(f"^{CARD}$"), refill(value, card))
+        .when(value.rlike(rf"^(?:\d+|{CARD})$"), F.when(valid, refill(value, card)).otherwise(value))
         .when(value.rlike(f"^{SOCIAL}$"), refill(value, permute_digits(_digits(value), key, "social")))
         .otherwise(refill(value, phone))
     )
@@ -117,11 +118,12 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """One row per document: doc_id, text with pseudonyms, and n_values, how many were replaced.
 
-    A null text stays null.  Everything between the values stays as it is.
+    A null text stays null.  Everything between the values stays as it is, and so do values that aren't valid.
     """
     found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
     hidden = F.transform("found", lambda x: pseudonym(x, key))
-    text = F.array_join(F.zip_with(F.split("text", PERSONAL, -1), F.array_append(hidden, F.lit("")), lambda a, b: F.concat(a, b)), "")
-    return documents.select("doc_id", "text", found.alias("found")).select(
-        "doc_id", F.when(F.size("found") > 0, text).otherwise(F.col("text")).alias("text"), F.coalesce(F.size("found"), F.lit(0)).alias("n_values"),
+    text = F.array_join(F.zip_with(F.split("text", PERSONAL, -1), F.array_append("hidden", F.lit("")), lambda a, b: F.concat(a, b)), "")
+    replaced = F.size(F.filter(F.arrays_zip("found", "hidden"), lambda x: x["found"] != x["hidden"]))
+    return documents.select("doc_id", "text", found.alias("found")).withColumn("hidden", F.when(F.size("found") > 0, hidden)).select(
+        "doc_id", F.when(F.size("found") > 0, text).otherwise(F.col("text")).alias("text"), F.greatest(F.coalesce(replaced, F.lit(0)), F.lit(0)).alias("n_values"),
     )

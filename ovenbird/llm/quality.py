@@ -96,8 +96,10 @@ def logistic(x: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str], labels: list[int]) -> Network:
-    """Train with Adam; the order of the documents is fixed."""
+    """Train with Adam; the order of the documents is fixed.  Without documents every text is as likely good as not."""
     network, draw = Network(), np.random.default_rng(1)
+    if not texts:
+        network.out = np.zeros_like(network.out)
     label = np.array(labels, np.float32)
     first_moment, second_moment, step = [0.0] * 3, [0.0] * 3, 0
     for epoch in range(EPOCHS if len(texts) else 0):

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEAST_LENGTH = 16
-NEAREST = r"(?s).*?[A-Za-z0-9+/_=-]{%d,}+[\"']?" % LEAST_LENGTH  # a long string with what is before it in its word
+# A long string with what is before it in its word.  Each match begins where the last one ended, so a long tail is read once.
+NEAREST = r"\G(?s).*?[A-Za-z0-9+/_=-]{%d,}+[\"']?" % LEAST_LENGTH
 NEIGHBOURS = 2  # words before a candidate that count
 STRING = "[A-Za-z0-9+/_=-]{%d,}" % LEAST_LENGTH
 COMMON_WORDS = (  # of names and paths, which secrets hold only by chance
@@ -67,11 +68,13 @@ def with_features(findings: DataFrame) -> DataFrame:
     return findings.withColumn("string", string).withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in features.items()})
 
 
-def train(findings: DataFrame, most: int = 20_000) -> RandomForestClassificationModel:
-    """Learn from labelled findings: path, before, word and is_secret (0 or 1), of which up to ``most`` are used."""
+def train(findings: DataFrame, most: int = 20_000) -> RandomForestClassificationModel | None:
+    """Learn from labelled findings: path, before, word and is_secret (0 or 1), of which up to ``most`` are used; None without any."""
     order = F.xxhash64("path", "before", "word")
     drawn = findings.where(F.col("is_secret").isNotNull()).orderBy(order).limit(most)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(drawn))
+    if rows.isEmpty():
+        return None
     forest = RandomForestClassifier(labelCol="is_secret", featuresCol="features", numTrees=TREES, maxDepth=DEPTH, seed=7)
     return forest.fit(rows.select("features", F.col("is_secret").cast("double").alias("is_secret")))
 
@@ -79,8 +82,11 @@ def train(findings: DataFrame, most: int = 20_000) -> RandomForestClassification
 def find_secrets(documents: DataFrame, findings: DataFrame, path: str = "source") -> DataFrame:
     """One row per candidate: doc_id, position, part, string, score (probability of a secret) and is_secret (score of 0.5 or more).
 
-    Documents without candidates, null and empty texts among them, have no rows.
+    Documents without candidates, null and empty texts among them, have no rows.  Without labelled findings every score is 0.5.
     """
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(candidates(documents, path)))
-    score = vector_to_array("probability")[1]
-    return train(findings).transform(rows).select("doc_id", "position", "part", "string", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    forest = train(findings)
+    scored = rows if forest is None else forest.transform(rows)
+    # a forest that has seen only harmless strings knows no second class
+    score = F.lit(0.5) if forest is None else F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.select("doc_id", "position", "part", "string", score.alias("score"), (score >= 0.5).alias("is_secret"))

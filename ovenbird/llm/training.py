@@ -36,4 +36,5 @@ def fit_in_task(rows: DataFrame, fit: Callable[[list[str], list[int]], object])
         seen = sorted({(text, label) for batch in batches for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist())})
         yield pa.record_batch({"model": pa.array([pickle.dumps(fit([t for t, _ in seen], [y for _, y in seen]))], pa.binary())})
 
-    return pickle.loads(rows.repartition(1).mapInArrow(run, "model binary").first().model)
+    found = rows.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(found.model) if found else fit([], [])  # without rows there can be no task
