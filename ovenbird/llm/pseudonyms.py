@@ -33,7 +33,8 @@ PHONE = (
 CARD = r"(?<![\d.-])(?:[3-6]\d{3}|2[2-7]\d\d)(?:(?: \d{4}){3}(?: \d{1,3})?|(?:-\d{4}){3}(?:-\d{1,3})?|[ -]\d{6}[ -]\d{5})(?!\d)"
 NUMBER = r"(?<![\d.])\d{13,19}(?!\d)"
 SOCIAL = r"(?<![\d-])(?!000|666|9\d\d)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-PERSONAL = "|".join([EMAIL, DATE, ADDRESS, CARD, PHONE, SOCIAL, NUMBER])
+NUMERIC = "|".join([DATE, ADDRESS, CARD, PHONE, SOCIAL, NUMBER])
+PERSONAL = f"{EMAIL}|(?=[0-9+(])(?:{NUMERIC})"  # one look at a character spares most texts the numeric patterns
 
 
 def feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str, kind: str) -> Column:
