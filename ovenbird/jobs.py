@@ -382,6 +382,11 @@ def daily_shop_cycle(spark, folder):
     return cycle.daily_shop_cycle(_t(spark, folder), SHOP_NOW, work_dir(spark, "daily_shop_cycle"))
 
 
+def shrink_menu(spark, folder):
+    """The order in which toppings could leave the menu at the least loss of deliverable orders."""
+    return baskets.shrink_menu(_t(spark, folder))
+
+
 def conform_shop_tables(spark, folder):
     """Load the raw extracts into tables that keep every constraint; rows in, kept and quarantined per table."""
     return conform.conform_shop_tables(_t(spark, folder), work_dir(spark, "conform_shop_tables"))[1]

@@ -12,7 +12,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from ..sources.tables import Tables
+from .inventory import union_all
 
 
 def topping_sets(t: Tables) -> DataFrame:
@@ -43,31 +45,69 @@ def ingredient_pairs(t: Tables) -> DataFrame:
 def frequent_ingredient_sets(t: Tables, min_support: float = 0.01, max_size: int | None = None) -> DataFrame:
     """All topping combinations contained in at least ceiling(min_support x N) order sets (Apriori).
 
-    Level k extends each order's frequent (k-1)-sets by a larger item of the same order; candidates
-    are counted and the frequent ones kept.  Every level is one join on order id and one count.
+    Equal sets are counted once, with their number of orders, and infrequent toppings are left out of them.  Level k then
+    extends each frequent (k-1)-set by the later toppings of the set that it is in, without a join with the orders.
     """
-    sets = topping_sets(t).persist()
-    n_sets = sets.select("order_id").distinct().count()
-    need = max(1, math.ceil(min_support * n_sets - 1e-9))
-    item_counts = sets.groupBy("ingredient_id").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= need)
-    frequent_items = item_counts.select("ingredient_id")
-    order_items = sets.join(frequent_items, "ingredient_id", "left_semi").persist()
-    levels = [item_counts.select(F.array("ingredient_id").alias("items"), F.lit(1).alias("size"), "orders")]
-    current = order_items.select("order_id", F.array("ingredient_id").alias("items"))
-    size = 1
+    checkpoint_root(t.spark)
+    per_order = topping_sets(t).groupBy("order_id").agg(F.sort_array(F.collect_list("ingredient_id")).alias("of"))
+    sets = per_order.groupBy("of").agg(F.count(F.lit(1)).alias("n")).persist()
+    need = max(1, math.ceil(min_support * (sets.agg(F.sum("n")).first()[0] or 0) - 1e-9))
+    frequent = sets.select(F.explode("of").alias("i"), "n").groupBy("i").agg(F.sum("n").alias("orders")).where(F.col("orders") >= need)
+    items = sorted(r.i for r in frequent.select("i").collect())  # at most the size of an order / min_support
+    sets_of_frequent = sets.select(F.filter("of", lambda x: x.isin(items)).alias("of"), "n").groupBy("of").agg(F.sum("n").alias("n")).persist()
+    levels = [frequent.select(F.array("i").alias("items"), F.lit(1).alias("size"), "orders")]
+    current = sets_of_frequent.select("of", "n", F.explode(F.transform("of", lambda x: F.array(x))).alias("items"))
+    counted, size = [], 1
     while max_size is None or size < max_size:
         size += 1
-        cand = current.join(order_items, "order_id").where(F.col("ingredient_id") > F.element_at("items", -1))
-        cand = cand.select("order_id", F.concat("items", F.array("ingredient_id")).alias("items"))
-        counts = cand.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= need).persist()
-        if counts.limit(1).count() == 0:
+        later = F.filter("of", lambda x: x > F.element_at("items", -1))
+        longer = current.select("of", "n", "items", F.explode(later).alias("i")).select("of", "n", F.concat("items", F.array("i")).alias("items"))
+        counts = longer.groupBy("items").agg(F.sum("n").alias("orders")).where(F.col("orders") >= need).persist()
+        counted.append(counts)
+        if counts.isEmpty():
             break
         levels.append(counts.select("items", F.lit(size).alias("size"), "orders"))
-        current = cand.join(counts.select("items"), "items", "left_semi")
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("items", F.col("size").cast("int").alias("size"), F.col("orders").cast("long").alias("orders"))
+        current = longer.join(counts.select("items"), "items", "left_semi")
+    found = union_all(levels).select("items", F.col("size").cast("int").alias("size"), F.col("orders").cast("long").alias("orders")).checkpoint()
+    for cached in (sets, sets_of_frequent, *counted):
+        cached.unpersist()
+    return found
+
+
+def shrink_menu(t: Tables, max_missing: int = 2) -> DataFrame:
+    """In which order toppings could leave the menu so that the most past orders could still be delivered.
+
+    One topping leaves at a time: the one that loses the fewest deliverable orders, then the fewest perfect ones, then the one with the
+    smallest id.  Returns step, ingredient_id, and the orders still deliverable and perfect after it.  An order is deliverable
+    while at most ``max_missing`` of its units have left or were never on the menu.
+
+    Orders with equal toppings are counted once; every step is then one small count per topping on the menu.
+    """
+    checkpoint_root(t.spark)
+    menu = sorted(r.id for r in t.ingredients.select("id").distinct().collect())  # as long as the menu
+    orders = t.pizza_orders.select(F.col("id").alias("order_id"))
+    units = t.order_ingredients.join(orders, "order_id", "left_semi").groupBy("order_id", "ingredient_id").agg(F.count(F.lit(1)).alias("units"))
+    asked = F.sort_array(F.collect_list(F.struct("ingredient_id", "units"))).alias("asked")
+    kinds = units.groupBy("order_id").agg(asked).groupBy("asked").agg(F.count(F.lit(1)).alias("n")).persist()
+    with_units = kinds.agg(F.sum("n")).first()[0] or 0
+    without = orders.count() - with_units
+
+    left, steps = list(menu), []
+    while left:
+        gone = F.aggregate(F.filter("asked", lambda x: ~x["ingredient_id"].isin(left)), F.lit(0).cast("long"), lambda a, x: a + x["units"])
+        now = kinds.select("asked", "n", gone.alias("gone")).where(F.col("gone") <= max_missing)
+        # one row for the whole (null) and one for each topping, with the orders that it would lose
+        counts = now.select("n", "gone", F.explode(F.array_append("asked", F.lit(None))).alias("x")).groupBy("x.ingredient_id").agg(
+            F.sum("n").alias("orders"), F.sum(F.when(F.col("gone") + F.col("x.units") > max_missing, F.col("n")).otherwise(0)).alias("lost"),
+            F.sum(F.when(F.col("gone") == 0, F.col("n")).otherwise(0)).alias("perfect")).collect()
+        found = {r.ingredient_id: r for r in counts}
+        lost = lambda i: (found[i].lost, found[i].perfect) if i in found else (0, 0)
+        worst = min(left, key=lambda i: (*lost(i), i))
+        deliverable, perfect = (found[None].orders, found[None].perfect) if None in found else (0, 0)
+        steps.append((len(steps) + 1, worst, without + deliverable - lost(worst)[0], without + perfect - lost(worst)[1]))
+        left.remove(worst)
+    kinds.unpersist()
+    return t.spark.createDataFrame(steps, "step int, ingredient_id bigint, deliverable bigint, perfect bigint")
 
 
 def recipes(t: Tables) -> DataFrame:

@@ -126,3 +126,23 @@ def test_uniform_and_random_between(spark):
     assert (row.lo, row.hi) == (2, 6)
     md5 = duckdb.sql("SELECT CAST(('0x' || substr(md5('42:7'), 1, 8)) AS BIGINT)").fetchall()[0][0]
     assert md5 == 1409445407
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_menu_shrinks_by_the_least_loss(spark, data_root, sf):
+    t = load_tables(spark, os.path.join(data_root, sf))
+    lines = {r.id: [] for r in t.pizza_orders.select("id").collect()}
+    for r in t.order_ingredients.collect():
+        if r.order_id in lines:
+            lines[r.order_id].append(r.ingredient_id)
+    left, want = {r.id for r in t.ingredients.collect()}, []
+
+    def after(menu):
+        missing = [sum(i not in menu for i in asked) for asked in lines.values()]
+        return sum(m <= 2 for m in missing), missing.count(0)
+
+    while left:
+        best = min(left, key=lambda i: (*[-n for n in after(left - {i})], i))
+        left.remove(best)
+        want.append((len(want) + 1, best, *after(left)))
+    assert sorted(map(tuple, baskets.shrink_menu(t).collect())) == want
