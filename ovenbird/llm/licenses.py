@@ -30,6 +30,21 @@ SENTENCES = {
     "cc-by-nc-notice": "licensed under cc by nc 4 0",
     "cc-by-notice": "licensed under cc by 4 0",
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
+    "lgpl2-free-software": "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1 of the license or at your option any later version",
+    "isc-older-grant": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "zlib-warranty": "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software",
+    "unlicense-dedication": "this is free and unencumbered software released into the public domain",
+    "epl-notice": "made available under the terms of the eclipse public license 2 0",
+    "mit-title": "mit license copyright c",
+    "isc-title": "isc license copyright c",
+    "apache-title": "apache license version 2 0 january 2004",
+    "gpl3-title": "gnu general public license version 3 29 june 2007",
+    "gpl2-title": "gnu general public license version 2 june 1991",
+    "lgpl3-title": "gnu lesser general public license version 3 29 june 2007",
+    "lgpl2-title": "gnu lesser general public license version 2 1 february 1999",
+    "agpl3-title": "gnu affero general public license version 3 19 november 2007",
+    "boost-title": "boost software license version 1 0 august 17th 2003",
+    "mpl-title": "mozilla public license version 2 0 1 definitions",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
@@ -49,9 +64,33 @@ RULES = [
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("MPL-2.0", ["mpl-notice"]),
+    ("MPL-2.0", ["mpl-title"]),
+    ("LGPL-2.1-or-later", ["lgpl2-free-software"]),
+    ("ISC", ["isc-older-grant"]),
+    ("Zlib", ["zlib-warranty"]),
+    ("Unlicense", ["unlicense-dedication"]),
+    ("EPL-2.0", ["epl-notice"]),
+    ("MIT", ["mit-title"]),
+    ("ISC", ["isc-title"]),
+    ("Apache-2.0", ["apache-title"]),
+    ("GPL-3.0", ["gpl3-title"]),
+    ("GPL-2.0", ["gpl2-title"]),
+    ("LGPL-3.0", ["lgpl3-title"]),
+    ("LGPL-2.1", ["lgpl2-title"]),
+    ("AGPL-3.0", ["agpl3-title"]),
+    ("BSL-1.0", ["boost-title"]),
 ]
 
-TELLING = "(?i)licen|permission|redistribut|warrant|free software|copyright"  # in every known sentence
+# Names that a file can state in an SPDX tag, besides those of the rules.
+OTHER_NAMES = [
+    "AGPL-3.0-only", "AGPL-3.0-or-later", "Artistic-2.0", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "LGPL-3.0-or-later",
+    "MIT-0", "0BSD",
+]
+for _name in sorted({name for name, _ in RULES} | set(OTHER_NAMES), key=len, reverse=True):  # a name comes before those that it begins with
+    SENTENCES[f"spdx-{_name}"] = "spdx license identifier " + _name.lower().replace("-", " ").replace(".", " ")
+    RULES.append((_name, [f"spdx-{_name}"]))
+
+TELLING = "(?i)licen|permission|redistribut|warrant|free software|copyright|unencumbered"  # in every known sentence
 KNOWN = rf"\b(?:{'|'.join(SENTENCES.values())})\b"
 
 
