@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20  # texts handled at once in a task; one longer text is a block of its own
+BLOCK_BYTES = 1 << 19  # texts handled at once in a task, so that their arrays fit into caches; one longer text is a block of its own
+BLOCK_ROWS = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _ALPHANUMERIC = np.zeros(256, bool)
@@ -79,11 +80,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(column: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a text column into runs of rows of about ``most`` bytes: first row, row after the last, bytes, offsets."""
+    """Cut a text column into runs of up to ``BLOCK_ROWS`` rows and about ``most`` bytes: first row, row after the last, bytes, offsets."""
     data, offsets = text_bytes(column)
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
+        stop = min(stop, row + BLOCK_ROWS)
         yield row, stop, data[offsets[row] : offsets[stop]], offsets[row : stop + 1] - offsets[row]
         row = stop
 
@@ -101,7 +103,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, kind: str) -> Words:
     run_on = np.unique(cuts[inside[cuts] & before[cuts]]) if len(cuts) else cuts
     if len(run_on):
         start, end = np.sort(np.append(start, run_on)), np.sort(np.append(end, run_on))
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * up[: len(data)], out=total[1:])
     hashes = mix((total[end] - total[start]) * down[start])
