@@ -11,10 +11,12 @@ either the weighted or the plain Jaccard similarity says so.
 
 Within a group of candidates, documents aren't compared pair by pair.  The most central one is compared
 with all others first, then more and more at once with those that aren't in their class yet, until
-everyone outside one class of the group had a turn.  Large groups that stay mixed after the first
-turn are split by further draws, and their texts get longer sketches.  So a large group of copies costs a few comparisons for
-each member, and the number of turns grows with the logarithm of a group's size.  Texts that merely
-share a passage meet too, but nearly all such pairs are told by short sketches of their draws, without the texts.
+everyone outside one class of the group had a turn.  So a large group of copies costs a few comparisons for
+each member, and the number of turns grows with the logarithm of a group's size.
+
+Large groups that stay mixed after the first turn hold texts that merely share a passage.  These groups are replaced by
+groups of texts that share one of their rarest shingles.  Similar texts always do, so none is lost, while a text
+whose rarest fifth is its own meets no other.  Sketches of the draws tell most of the remaining pairs without the texts.
 """
 
 from __future__ import annotations
@@ -41,6 +43,9 @@ COMMON = 0.05  # share of documents from which a shingle's frequency is told apa
 LEAST_COMMON = 20  # documents that a common shingle is in at least, or else chance would set weights in small corpora
 TURNS_GROW = 16  # times as many texts of a group have their turn at once as in the turn before
 SLOTS = 1 << 18
+FINE_SLOTS = 1 << 20  # for shingles of texts in large mixed groups
+SPAN = "struct<n: double, weight: double, n_left: double, weight_left: double>"  # see ``rare_shingles``
+SLACK = 1e-6  # for rounding in sums of weights
 HASH_BITS = 44  # of a shingle; the other bits hold its document
 
 _DRAWS = np.random.default_rng(7)
@@ -93,6 +98,20 @@ def _joint(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (doc.astype(np.uint64) << np.uint64(HASH_BITS)) | hashes
 
 
+def slot_counts(documents: DataFrame, slots: int) -> DataFrame:
+    """How many shingles of the texts, each counted once a text, fall into each used one of so many hash slots: slot and n."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = np.zeros(slots, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in blocks(batch["text"]):
+                np.add.at(count, distinct_shingles(find_words(data, offsets, "alphanumeric"))[1] % np.uint64(slots), 1)
+        used = np.flatnonzero(count)
+        yield pa.record_batch({"slot": used, "n": count[used]})
+
+    return documents.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+
+
 def learn_rarity(documents: DataFrame) -> Rarity:
     """Document frequencies of common shingles, over all documents.
 
@@ -104,16 +123,7 @@ def learn_rarity(documents: DataFrame) -> Rarity:
     texts = documents.select("text")
     total = documents.count()
     least = max(LEAST_COMMON, COMMON * total)
-
-    def slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(SLOTS, np.int64)
-        for batch in batches:
-            for _, _, data, offsets in blocks(batch["text"]):
-                count += np.bincount(distinct_shingles(find_words(data, offsets, "alphanumeric"))[1] % np.uint64(SLOTS), minlength=SLOTS)
-        used = np.flatnonzero(count)
-        yield pa.record_batch({"slot": used, "n": count[used]})
-
-    counts = texts.mapInArrow(slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    counts = slot_counts(texts, SLOTS).where(F.col("n") >= least)
     full = np.zeros(SLOTS, bool)
     full[[r.slot for r in counts.collect()]] = True
 
@@ -274,12 +284,11 @@ def text_classes(spark: SparkSession, documents: DataFrame, least: float = SIMIL
     ranked = saved(spark, groups.join(central, "node").select("key", "node", "links"), "near-ranked")
     first = ranked.groupBy("key").agg(F.max(F.struct("links", "node")).alias("first")).select("key", F.col("first.node").alias("first"))
     open_groups = saved(spark, ranked.join(first, "key").join(saved(spark, sketches(spark, candidate_texts, rarity), "near-sketches"), "node").select(
-        "key", "node", "sketch", F.col("node").alias("class"), F.lit(False).alias("done"), (F.col("node") == F.col("first")).alias("turn"), *(F.lit(None).cast("array<bigint>").alias(name) for name in ("shares", "parents"))), "near-open")
+        "key", "node", "sketch", F.col("node").alias("class"), F.lit(False).alias("done"), (F.col("node") == F.col("first")).alias("turn"), F.lit(None).cast(SPAN).alias("span")), "near-open")
     links, found, at_once, whole = None, None, 1, True
     while True:
-        pivots = open_groups.where("turn").select("key", F.col("node").alias("right"), F.col("class").alias("right_class"), F.col("sketch").alias("right_sketch"), F.col("shares").alias("right_shares"))
-        met = open_groups.withColumnsRenamed({"node": "left", "sketch": "left_sketch"}).join(pivots, "key").where("class != right_class").where(
-            "shares IS NULL OR slice(array_intersect(shares, right_shares), 1, 2) = parents")  # each pair meets once
+        pivots = open_groups.where("turn").select("key", F.col("node").alias("right"), F.col("class").alias("right_class"), F.col("sketch").alias("right_sketch"), F.col("span").alias("right_span"))
+        met = open_groups.withColumnsRenamed({"node": "left", "sketch": "left_sketch"}).join(pivots, "key").where("class != right_class").where(F.col("span").isNull() | may_be_similar("span", "right_span", least))
         pairs = saved(spark, promising(met, least).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct(), "near-pairs")
         new = saved(spark, similar_pairs(spark, candidate_texts, pairs, rarity, least), "near-links")
         if found is None or not new.isEmpty():
@@ -288,10 +297,10 @@ def text_classes(spark: SparkSession, documents: DataFrame, least: float = SIMIL
         at_once *= TURNS_GROW
         open_groups = saved(spark, next_turns(open_groups, found, at_once), "near-open")
         if whole:
-            large = saved(spark, open_groups.where(F.col("waiting") > TURNS_GROW).groupBy("node").agg(
-                F.sort_array(F.collect_set("key")).alias("shares"), F.first("class").alias("class")), "near-large")
-            long = sketches(spark, may_match(candidate_texts, large, "node").join(large, "node", "left_semi"), rarity, LONG_SKETCH)
-            split = split_groups(large.join(saved(spark, long, "near-sketches"), "node"))
+            large = saved(spark, open_groups.where(F.col("waiting") > TURNS_GROW).select("node", "class").distinct(), "near-large")
+            mixed = saved(spark, may_match(candidate_texts, large, "node").join(large, "node", "left_semi"), "near-mixed")
+            long = saved(spark, sketches(spark, mixed, rarity, LONG_SKETCH), "near-sketches")
+            split = split_groups(saved(spark, rare_shingles(spark, mixed, rarity, least), "near-rare").join(large, "node"), least).join(long, "node")
             small = open_groups.where(F.col("waiting") <= TURNS_GROW).drop("waiting")
             open_groups, whole = saved(spark, small.unionByName(next_turns(split, found, at_once).drop("waiting")), "near-open"), False
         if open_groups.isEmpty():
@@ -304,26 +313,70 @@ def next_turns(groups: DataFrame, found: DataFrame, at_once: int) -> DataFrame:
     Two texts of different classes aren't both in the class with the most texts to come, so that one needs
     no turns.  About ``at_once`` of a group's others are next, or all if there are no more.
     """
-    members = groups.select("key", "node", "sketch", "shares", "parents", (F.col("done") | F.col("turn")).alias("done")).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    members = groups.select("key", "node", "sketch", "span", (F.col("done") | F.col("turn")).alias("done")).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
     largest = F.max(F.struct("waiting", "class"))
     others = (
         members.groupBy("key", "class").agg(F.count_if(~F.col("done")).alias("waiting"))
         .groupBy("key").agg(largest["class"].alias("largest"), (F.sum("waiting") - largest["waiting"]).alias("waiting")).where("waiting > 0")
     )
     chosen = F.pmod(F.xxhash64("node"), F.col("waiting")) < at_once
-    return members.join(others, "key").select("key", "node", "sketch", "class", "done", (~F.col("done") & (F.col("class") != F.col("largest")) & chosen).alias("turn"), "shares", "parents", "waiting")
+    return members.join(others, "key").select("key", "node", "sketch", "class", "done", (~F.col("done") & (F.col("class") != F.col("largest")) & chosen).alias("turn"), "span", "waiting")
+
+
+def rare_shingles(spark: SparkSession, documents: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """The rarest shingles of each text, so many that texts with a similarity of ``least`` or more have one in common.
+
+    What similar texts share is at least that part of either.  So seen from the rarest shingle that they share, as large a
+    part of both texts is left, whatever the order is.  Here it is that of how full the shingles' hash slots are.
+
+    Returns key (the shingle), node, often (how full its slot is) and span: the number and weight of the text's shingles, and
+    of those from this one on.
+    """
+    counts = slot_counts(documents, FINE_SLOTS).toArrow()
+    seen = np.zeros(FINE_SLOTS, np.int64)
+    seen[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    shared = spark.sparkContext.broadcast((rarity, seen))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity, seen = shared.value
+        for batch in batches:
+            for row, _, data, offsets in blocks(batch["text"]):
+                doc, found, times = distinct_shingles(find_words(data, offsets, "alphanumeric"))
+                often = seen[found % np.uint64(FINE_SLOTS)]
+                order = np.lexsort((found, often, doc))[::-1]  # the most frequent first, to sum up what is left from each on
+                doc, found, often, weight = doc[order], found[order], often[order], (times * rarity.of(found))[order]
+                keep, span = np.zeros(len(doc), bool), []
+                for part in (np.ones(len(doc)), weight):
+                    whole = np.bincount(doc, part, len(batch))
+                    left = np.cumsum(part) - (np.cumsum(whole[::-1])[::-1] - whole)[doc]  # without the documents after it, which come first here
+                    keep |= left >= least * whole[doc] - SLACK
+                    span += [whole[doc], left]
+                keep &= often > 1
+                yield pa.record_batch({
+                    "key": found[keep].view(np.int64), "node": batch["node"].take(pa.array(doc[keep] + row)), "often": often[keep],
+                    "span": pa.StructArray.from_arrays([pa.array(span[i][keep]) for i in (0, 2, 1, 3)], ["n", "weight", "n_left", "weight_left"]),
+                })
+
+    return documents.select("node", "text").mapInArrow(run, f"key long, node string, often long, span {SPAN}")
+
+
+def may_be_similar(left: str, right: str, least: float) -> Column:
+    """Whether two texts can have that similarity if none of their shared shingles is rarer than the one of these spans."""
+    return F.greatest(*(
+        F.least(f"{left}.{part}_left", f"{right}.{part}_left") + SLACK - least / (1 + least) * (F.col(f"{left}.{part}") + F.col(f"{right}.{part}"))
+        for part in ("n", "weight"))) >= 0
 
 
-def split_groups(members: DataFrame) -> DataFrame:
-    """New groups for members (node, class, sketch, and shares, the sorted keys of their groups): one for each two old groups.
+def split_groups(members: DataFrame, least: float) -> DataFrame:
+    """New groups without turns yet: of ``members`` (of ``rare_shingles``, with class) that share a key and may be similar.
 
-    Two texts stay together if they share two groups, thus twice the draws.  95% of pairs with a similarity
-    of 0.8 do and 99% with 0.85, but few of those that merely share a passage.
+    Of groups with the same texts, only that of the rarest shingle is needed.
     """
-    pairs = F.expr("flatten(transform(shares, (a, i) -> transform(slice(shares, i + 2, size(shares)), b -> array(a, b))))")
-    split = members.select("node", "class", "sketch", "shares", F.explode(pairs).alias("parents")).withColumn("key", F.xxhash64("parents"))
-    mixed = split.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    return split.join(mixed, "key", "left_semi").drop("class").withColumns({"done": F.lit(False), "turn": F.lit(False)})
+    groups = members.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"), F.max(may_be_similar("span", "span", least)).alias("similar"),
+        F.min("often").alias("often"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("other"))
+    different = groups.where("low != high AND similar").groupBy("size", "one", "other").agg(F.min_by("key", F.struct("often", "key")).alias("key"))
+    return members.join(different.select("key"), "key", "left_semi").select("key", "node", "span", F.lit(False).alias("done"), F.lit(False).alias("turn"))
 
 
 def _node() -> Column:

@@ -88,6 +88,16 @@ def test_every_pair_of_a_group_is_compared(spark, monkeypatch):
     assert got == {i: i % 9 for i in range(10)}
 
 
+def test_no_link_is_lost_in_a_large_group_of_different_texts(spark, monkeypatch):
+    one_group = lambda spark, texts, rarity: texts.select(F.lit(0).alias("key"), "node", F.lit(80).alias("size"))
+    monkeypatch.setattr(near_dedup, "candidates", one_group)
+    passage = " ".join(f"shared{j}" for j in range(30))
+    texts = [f"{passage} " + " ".join(f"own{i}x{j}" for j in range(40)) for i in range(40)]
+    rows = [(i, t, "", "") for i, t in enumerate([*texts, *(f"{t} tail" for t in texts)])]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark, documents(spark, rows)).collect()}
+    assert got == {i: i % 40 for i in range(80)}
+
+
 def test_benchmark_passages(spark):
     passage = " ".join(PROSE.split()[20:34])
     items = spark.createDataFrame([(9, passage.upper()), (10, "short é text"), (10, "short é text"), (11, None), (None, "")], "item_id long, text string")
