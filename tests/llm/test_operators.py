@@ -96,6 +96,8 @@ def test_no_link_is_lost_in_a_large_group_of_different_texts(spark, monkeypatch)
     rows = [(i, t, "", "") for i, t in enumerate([*texts, *(f"{t} tail" for t in texts)])]
     got = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark, documents(spark, rows)).collect()}
     assert got == {i: i % 40 for i in range(80)}
+    kept = [r.doc_id % 40 for r in near_dedup.drop_near_duplicates(spark, documents(spark, rows)).collect()]
+    assert sorted(kept) == list(range(40))
 
 
 def test_benchmark_passages(spark):
