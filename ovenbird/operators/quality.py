@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import is_valid_status
+from ..functions.partitions import deal
 from ..schemas import DELIVERED, FOREIGN_KEYS, KEYED_TABLES, REQUIRED_COLUMNS, SCHEMAS
 from ..sources.tables import Tables
 from .inventory import union_all
 
 
+SHORT_TABLE = 100_000  # rows of a referenced table that is sent to all tasks whole
+
+
 class QualityError(RuntimeError):
     """Raised by ``enforce`` when a chosen rule has violations."""
 
@@ -58,8 +62,11 @@ def check_foreign_keys(t: Tables, keys=FOREIGN_KEYS) -> DataFrame:
     """Rows whose non-null reference matches no parent id: (table, rule, column, key, value)."""
     frames = []
     for table, column, parent in keys:
-        parent_ids = t[parent].select(F.col("id").alias(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = t[table].where(F.col(column).isNotNull()).join(parent_ids, column, "left_anti")
+        parent_ids = t[parent].select(F.col("id").alias(column)).where(F.col(column).isNotNull())
+        children = t[table].select(*{_first_col(table): None, column: None}).where(F.col(column).isNotNull())
+        if t.rows(parent) > SHORT_TABLE:
+            parent_ids, children = (deal(x, t.rows(table, parent), column) for x in (parent_ids, children))
+        orphans = children.join(parent_ids.distinct(), column, "left_anti")
         frames.append(
             orphans.select(
                 F.lit(table).alias("table"),

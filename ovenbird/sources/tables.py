@@ -66,6 +66,7 @@ class Tables:
     folder: str
     overrides: dict[str, DataFrame] = field(default_factory=dict)
     validate: bool = False
+    counted: dict[str, int] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.overrides:
@@ -77,6 +78,13 @@ class Tables:
             return self[name]
         raise AttributeError(name)
 
+    def rows(self, *names: str) -> int:
+        """Rows of the longest of these tables; each is counted once per instance."""
+        for name in names:
+            if name not in self.counted:
+                self.counted[name] = self[name].count()
+        return max(self.counted[name] for name in names)
+
     def with_tables(self, **new: DataFrame) -> "Tables":
         return Tables(self.spark, self.folder, {**self.overrides, **new}, self.validate)
 
