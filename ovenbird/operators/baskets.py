@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.partitions import deal
 from ..session import checkpoint_root
 from ..sources.tables import Tables
 from .inventory import union_all
@@ -85,8 +86,8 @@ def shrink_menu(t: Tables, max_missing: int = 2) -> DataFrame:
     """
     checkpoint_root(t.spark)
     menu = sorted(r.id for r in t.ingredients.select("id").distinct().collect())  # as long as the menu
-    orders = t.pizza_orders.select(F.col("id").alias("order_id"))
-    units = t.order_ingredients.join(orders, "order_id", "left_semi").groupBy("order_id", "ingredient_id").agg(F.count(F.lit(1)).alias("units"))
+    orders, rows = t.pizza_orders.select(F.col("id").alias("order_id")), t.rows("pizza_orders", "order_ingredients")
+    units = deal(t.order_ingredients, rows, "order_id").join(deal(orders, rows, "order_id"), "order_id", "left_semi").groupBy("order_id", "ingredient_id").agg(F.count(F.lit(1)).alias("units"))
     asked = F.sort_array(F.collect_list(F.struct("ingredient_id", "units"))).alias("asked")
     kinds = units.groupBy("order_id").agg(asked).groupBy("asked").agg(F.count(F.lit(1)).alias("n")).persist()
     with_units = kinds.agg(F.sum("n")).first()[0] or 0

@@ -35,3 +35,10 @@ def test_unmatched_references_of_long_tables(shop):
     assert {(r.table, r.column): r["count"] for r in found.groupBy("table", "column").count().collect()} == {
         ("pizza_orders", "pizza_id"): ORDERS, ("stock_ingredients", "pizza_id"): ORDERS}
     assert most_in_a_task(found) < ORDERS / 4
+
+
+def test_menu_of_long_tables(shop, monkeypatch):
+    dealt = []
+    monkeypatch.setattr(baskets, "deal", lambda *a: dealt.append(partitions.deal(*a)) or dealt[-1])
+    assert [tuple(r) for r in baskets.shrink_menu(shop).collect()] == [(1, 1, ORDERS, 0), (2, 2, ORDERS, 0)]
+    assert len(dealt) == 2 and all(most_in_a_task(df) < ORDERS / 2 for df in dealt)
