@@ -121,12 +121,10 @@ def check_order_shape(t: Tables, lo: int = 2, hi: int = 6) -> DataFrame:
     return c.where((F.col("dough_lines") != 1) | ~F.col("distinct_ingredients").between(lo, hi))
 
 
-def _used_units(t: Tables, stock: str, item: str) -> DataFrame:
-    """Distinct used units per (pizza_id, item): (pizza_id, item, used)."""
+def _used_units(t: Tables, stock: str, item: str, rows: int) -> DataFrame:
+    """Distinct used units per (pizza_id, item): (pizza_id, item, used).  ``rows`` is as in ``deal``."""
     return (
-        t[stock]
-        .where(F.col("pizza_id").isNotNull())
-        .select("pizza_id", item, "id")
+        deal(t[stock].where(F.col("pizza_id").isNotNull()).select("pizza_id", item, "id"), rows, "pizza_id")
         .distinct()
         .groupBy("pizza_id", item)
         .agg(F.count(F.lit(1)).alias("used"))
@@ -144,16 +142,17 @@ def ingredient_usage(t: Tables) -> DataFrame:
 
     A pizza linked to several orders counts for each of them.
     """
-    orders = delivered_with_pizza(t)
+    orders, rows = delivered_with_pizza(t), t.rows("pizza_orders", "order_ingredients", "stock_ingredients")
     asked = (
-        t.order_ingredients.join(orders.select("order_id"), "order_id", "left_semi")
+        deal(t.order_ingredients, rows, "order_id").join(deal(orders.select("order_id"), rows, "order_id"), "order_id", "left_semi")
         .groupBy("order_id", "ingredient_id")
         .agg(F.count(F.lit(1)).alias("asked"))
     )
-    used = orders.join(_used_units(t, "stock_ingredients", "ingredient_id"), "pizza_id", "inner").select(
+    used = deal(orders, rows, "pizza_id").join(_used_units(t, "stock_ingredients", "ingredient_id", rows), "pizza_id", "inner").select(
         "order_id", "ingredient_id", "used"
     )
-    return asked.join(used, ["order_id", "ingredient_id"], "full").select(
+    both = ["order_id", "ingredient_id"]
+    return deal(asked, rows, *both).join(deal(used, rows, *both), both, "full").select(
         "order_id",
         "ingredient_id",
         F.coalesce("asked", F.lit(0)).cast("long").alias("asked"),

@@ -42,3 +42,9 @@ def test_menu_of_long_tables(shop, monkeypatch):
     monkeypatch.setattr(baskets, "deal", lambda *a: dealt.append(partitions.deal(*a)) or dealt[-1])
     assert [tuple(r) for r in baskets.shrink_menu(shop).collect()] == [(1, 1, ORDERS, 0), (2, 2, ORDERS, 0)]
     assert len(dealt) == 2 and all(most_in_a_task(df) < ORDERS / 2 for df in dealt)
+
+
+def test_skipped_toppings_of_long_tables(shop):
+    found = reports.skipped_ingredients(shop)
+    assert sorted(tuple(r) for r in found.collect()) == [(i, 2, 1) for i in range(1, ORDERS + 1)]
+    assert most_in_a_task(found) < ORDERS / 4
