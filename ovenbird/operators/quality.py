@@ -176,24 +176,25 @@ def audit_fulfilment(t: Tables, max_missing: int = 2) -> DataFrame:
         | (F.col("pizza_id").isNotNull() & ~F.coalesce(delivered, F.lit(False)))
     ).select("order_id", "pizza_id", F.lit("status_pizza").alias("rule"))
 
-    shared_ids = o.where(F.col("pizza_id").isNotNull()).groupBy("pizza_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    pizza_shared = o.join(shared_ids.select("pizza_id"), "pizza_id", "left_semi").select(
+    rows = t.rows("pizza_orders", "order_doughs", "order_ingredients", "pizzas", "stock_doughs", "stock_ingredients")
+    with_pizza = deal(o.where(F.col("pizza_id").isNotNull()), rows, "pizza_id")
+    shared_ids = with_pizza.groupBy("pizza_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    pizza_shared = with_pizza.join(shared_ids.select("pizza_id"), "pizza_id", "left_semi").select(
         "order_id", "pizza_id", F.lit("pizza_shared").alias("rule")
     )
 
-    served = delivered_with_pizza(t)
-    order_dough = t.order_doughs.groupBy("order_id").agg(
+    served = deal(delivered_with_pizza(t), rows, "order_id")
+    order_dough = deal(t.order_doughs, rows, "order_id").groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("dough_id").alias("_dough")
     )
     pizza_dough = (
-        t.stock_doughs.where(F.col("pizza_id").isNotNull())
-        .select("pizza_id", "id", "dough_id")
+        deal(t.stock_doughs.where(F.col("pizza_id").isNotNull()).select("pizza_id", "id", "dough_id"), rows, "pizza_id")
         .distinct()
         .groupBy("pizza_id")
         .agg(F.count(F.lit(1)).alias("_units"), F.min("dough_id").alias("_used_dough"), F.max("dough_id").alias("_max_dough"))
     )
     dough = (
-        served.join(order_dough, "order_id", "left")
+        deal(served.join(order_dough, "order_id", "left"), rows, "pizza_id")
         .join(pizza_dough, "pizza_id", "left")
         .where(
             ~(
@@ -205,7 +206,7 @@ def audit_fulfilment(t: Tables, max_missing: int = 2) -> DataFrame:
         .select("order_id", "pizza_id", F.lit("dough").alias("rule"))
     )
 
-    per_order = ingredient_usage(t).groupBy("order_id").agg(
+    per_order = deal(ingredient_usage(t), rows, "order_id").groupBy("order_id").agg(
         F.max((F.col("used") > F.col("asked")).cast("int")).alias("_unordered"),
         F.sum(F.greatest(F.col("asked") - F.col("used"), F.lit(0))).alias("_skipped"),
     )
@@ -213,8 +214,8 @@ def audit_fulfilment(t: Tables, max_missing: int = 2) -> DataFrame:
     unordered = ingr.where(F.col("_unordered") == 1).select("order_id", "pizza_id", F.lit("unordered").alias("rule"))
     skipped = ingr.where(F.col("_skipped") > max_missing).select("order_id", "pizza_id", F.lit("skipped").alias("rule"))
 
-    linked = o.where(F.col("pizza_id").isNotNull()).select(F.col("pizza_id").alias("id")).distinct()
-    no_order = t.pizzas.join(linked, "id", "left_anti").select(
+    linked = with_pizza.select(F.col("pizza_id").alias("id")).distinct()
+    no_order = deal(t.pizzas.select("id"), rows, "id").join(linked, "id", "left_anti").select(
         F.lit(None).cast("long").alias("order_id"), F.col("id").alias("pizza_id"), F.lit("no_order").alias("rule")
     )
     return union_all([status_pizza, pizza_shared, dough, unordered, skipped, no_order])

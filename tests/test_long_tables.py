@@ -48,3 +48,9 @@ def test_skipped_toppings_of_long_tables(shop):
     found = reports.skipped_ingredients(shop)
     assert sorted(tuple(r) for r in found.collect()) == [(i, 2, 1) for i in range(1, ORDERS + 1)]
     assert most_in_a_task(found) < ORDERS / 4
+
+
+def test_audit_of_long_tables(shop):
+    found = quality.audit_fulfilment(shop)
+    assert {r.rule: r["count"] for r in found.groupBy("rule").count().collect()} == {"dough": ORDERS, "no_order": ORDERS}
+    assert most_in_a_task(found) < ORDERS / 4
