@@ -83,7 +83,7 @@ def check_primary_keys(t: Tables, tables=KEYED_TABLES) -> DataFrame:
     """Null or repeated ids: (table, rule, key, rows), one row per table and offending key value."""
     frames = []
     for table in tables:
-        counts = t[table].groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
+        counts = deal(t[table].select("id"), t.rows(table), "id").groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
         frames.append(
             counts.where(F.col("id").isNull() | (F.col("rows") > 1)).select(
                 F.lit(table).alias("table"),
@@ -97,15 +97,16 @@ def check_primary_keys(t: Tables, tables=KEYED_TABLES) -> DataFrame:
 
 def order_line_counts(t: Tables) -> DataFrame:
     """Per order id of pizza_orders: dough_lines, ingredient_lines, distinct_ingredients (zeros kept)."""
-    doughs = t.order_doughs.groupBy("order_id").agg(F.count(F.lit(1)).alias("dough_lines"))
+    rows = t.rows("pizza_orders", "order_doughs", "order_ingredients")
+    doughs = deal(t.order_doughs.select("order_id"), rows, "order_id").groupBy("order_id").agg(F.count(F.lit(1)).alias("dough_lines"))
     ingr = (
-        t.order_ingredients.groupBy("order_id", "ingredient_id")
+        deal(t.order_ingredients, rows, "order_id").groupBy("order_id", "ingredient_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("order_id")
         .agg(F.sum("_n").alias("ingredient_lines"), F.count(F.lit(1)).alias("distinct_ingredients"))
     )
     return (
-        t.pizza_orders.select(F.col("id").alias("order_id"))
+        deal(t.pizza_orders.select(F.col("id").alias("order_id")), rows, "order_id")
         .join(doughs, "order_id", "left")
         .join(ingr, "order_id", "left")
         .select(

@@ -54,3 +54,14 @@ def test_audit_of_long_tables(shop):
     found = quality.audit_fulfilment(shop)
     assert {r.rule: r["count"] for r in found.groupBy("rule").count().collect()} == {"dough": ORDERS, "no_order": ORDERS}
     assert most_in_a_task(found) < ORDERS / 4
+
+
+def test_quality_of_long_tables(shop):
+    shapes = quality.check_order_shape(shop)
+    assert shapes.count() == ORDERS and most_in_a_task(shapes) < ORDERS / 4
+    twice = shop.with_tables(pizzas=shop.pizzas.unionAll(shop.pizzas))
+    repeated = quality.check_primary_keys(twice)
+    assert repeated.where("table = 'pizzas' AND rows = 2").count() == repeated.count() == ORDERS
+    assert most_in_a_task(repeated) < ORDERS / 4
+    found = {(r.table, r.rule, r.column): r.violations for r in quality.quality_report(shop).collect()}
+    assert found["pizza_orders", "order_shape", None] == found["pizza_orders", "foreign_key", "pizza_id"] == found["pizza_orders", "dough", None] == ORDERS
