@@ -65,3 +65,8 @@ def test_quality_of_long_tables(shop):
     assert most_in_a_task(repeated) < ORDERS / 4
     found = {(r.table, r.rule, r.column): r.violations for r in quality.quality_report(shop).collect()}
     assert found["pizza_orders", "order_shape", None] == found["pizza_orders", "foreign_key", "pizza_id"] == found["pizza_orders", "dough", None] == ORDERS
+
+
+def test_reconciliation_of_long_tables(shop):
+    assert sorted(tuple(r) for r in reports.stock_reconciliation(shop).collect()) == [(1, ORDERS, ORDERS, 0, 0), (2, ORDERS, 0, ORDERS, 0)]
+    assert most_in_a_task(quality.ingredient_usage(shop)) < ORDERS / 2
