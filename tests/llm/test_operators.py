@@ -1,7 +1,9 @@
 """Corpus operators against brute force, on small texts made up for the tests."""
 
 import hashlib
+import os
 import re
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -127,6 +129,32 @@ def test_language_model_is_normalised_and_scores_every_text(spark):
     assert len(scores) == len(ROWS) and all(r.score <= 0 and r.n_known <= r.n_tokens for r in scores)
 
 
+def test_language_model_keeps_its_tables_small(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{(i * 31 + j * j) * 7919 % 5003 % (1 + j * 13 % 997)}" for j in range(600)), "", "") for i in range(300)]
+    files, save = [], language_model.saved
+
+    def saved(*args):
+        table = save(*args)
+        files.extend(table.inputFiles())
+        return table
+
+    monkeypatch.setattr(language_model, "saved", saved)
+    assert language_model.score(spark, documents(spark, rows), F.col("doc_id") % 7 != 2).count() == 300
+    assert sum(os.path.getsize(urlparse(file).path) for file in files) < 1.5 * sum(len(r[1]) for r in rows)
+
+
+def test_language_model_scores_alike_however_few_words_are_frequent(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{i * j * j % (7 + j)}" for j in range(i * 5)), "", "") for i in range(30)]
+    scores = []
+    for frequent in (1 << 20, 12, 0):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        monkeypatch.setattr(language_model, "GROUP", 1 + 5 * frequent)  # from one group for all pairs to one for nearly every pair
+        scores.append([tuple(r) for r in language_model.score(spark, documents(spark, rows), F.col("doc_id") % 3 != 1).orderBy("doc_id").collect()])
+    for other in scores[1:]:
+        assert all(a[:5] == b[:5] and abs(a[5] - b[5]) + abs(a[6] - b[6]) < 1e-6 for a, b in zip(scores[0], other, strict=True))
+    assert [r[2] for r in scores[0]] == [i * 5 + 1 for i in range(30)]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     rows = [(1, "card 4111111111111111 on 1999-12-31 from 10.0.0.1", "", ""), (2, "4111111111111111, +1 (555) 123-4567", "", ""), (3, None, "", "")]
     got = {r.doc_id: r.text for r in pseudonyms.pseudonymise(documents(spark, rows), "key").collect()}
