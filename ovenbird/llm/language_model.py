@@ -34,6 +34,9 @@ GROUP = 1 << 20  # about as many word pairs are counted together
 PAIRS = {"row": np.int64, "training": np.bool_, "times": np.uint32, "before": np.uint64, "word": np.uint64}
 COUNTED = PAIRS | {"seen": np.int64, "first": np.bool_, "n_rare": np.int64}  # count of the pair, whether it's the pair's first entry, count of a rare word
 
+SUMS = dict.fromkeys(("row", "n_tokens", "n_known", "base_score", "score"), np.int64)  # of a text's pairs in one group, scores in steps of ``STEP``
+STEP = 2.0**-30  # whole steps take less room than fractions, and their sum doesn't depend on the order
+
 
 def pack(columns: dict[str, np.ndarray]) -> bytes:
     """Columns of equal length, compressed with the first bytes of all values together, then the second ones, and so on.
@@ -111,7 +114,7 @@ class TextPairs:
 
     words: DataFrame  # word, n (in training texts) and total (in all)
     vocabulary: Broadcast
-    records: DataFrame  # texts (row, doc_id and training of each) or size and pairs, packed as ``COUNTED``
+    records: DataFrame  # texts (row, doc_id and training of each), or chunk (the first row of texts packed together), size and pairs, packed as ``COUNTED``
 
     def unpacked(self) -> DataFrame:
         """Each pair of the training texts once: before, word, n and n_word."""
@@ -128,10 +131,10 @@ class TextPairs:
         return self.records.where("size > 0").select("size", "pairs").mapInArrow(run, "before long, word long, n long, n_word long")
 
 
-def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+def _records(batches: Iterable[pa.RecordBatch], fields: dict[str, type] = COUNTED) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
         for size, pairs in zip(batch["size"], batch["pairs"]):
-            yield unpack(pairs.as_py(), size.as_py(), COUNTED)
+            yield unpack(pairs.as_py(), size.as_py(), fields)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -174,11 +177,12 @@ def text_pairs(documents: DataFrame) -> TextPairs:
         order = np.argsort(group, kind="stable")
         found, first = np.unique(group[order], return_index=True)
         for number, at in zip(found, np.split(order, first[1:])):
-            yield record(int(number), len(at), pack({name: column[at] for name, column in pairs.items()}))
+            yield record(int(number), int(pairs["row"][0]), len(at), pack({name: column[at] for name, column in pairs.items()}))
 
-    def record(group: int, size: int = 0, pairs: bytes = b"", texts: pa.Array | None = None) -> pa.RecordBatch:
+    def record(group: int, chunk: int, size: int = 0, pairs: bytes = b"", texts: pa.Array | None = None) -> pa.RecordBatch:
         lists = pa.nulls(1, pa.list_(text_type)) if texts is None else pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
-        return pa.record_batch({"group": pa.array([group], pa.int64()), "size": pa.array([size], pa.int64()), "pairs": pa.array([pairs], pa.binary()), "texts": lists})
+        numbers = {name: pa.array([value], pa.int64()) for name, value in (("group", group), ("chunk", chunk), ("size", size))}
+        return pa.record_batch(numbers | {"pairs": pa.array([pairs], pa.binary()), "texts": lists})
 
     text_type = pa.struct([("row", pa.int64()), ("doc_id", to_arrow_type(documents.schema["doc_id"].dataType)), ("training", pa.bool_())])
 
@@ -188,7 +192,7 @@ def text_pairs(documents: DataFrame) -> TextPairs:
             rows = batch["row"].to_numpy()
             if len(rows):
                 columns = [batch[field.name].cast(field.type) for field in text_type]
-                yield record(int(rows[0]) % groups, texts=pa.StructArray.from_arrays(columns, fields=list(text_type)))
+                yield record(int(rows[0]) % groups, int(rows[0]), texts=pa.StructArray.from_arrays(columns, fields=list(text_type)))
             for row, stop, data, offsets in blocks(batch["text"]):
                 found = find_words(data, offsets, "not_blank")
                 docs = stop - row
@@ -236,10 +240,10 @@ def text_pairs(documents: DataFrame) -> TextPairs:
             met[at] = True
             n_rare = np.where(pairs["word"] >= rare, word_counts.find(pairs["word"])[1], 0)
             result.append(pack(pairs | {"seen": seen, "first": first, "n_rare": n_rare}) if len(key) else b"")
-        return pa.table({"size": group["size"], "pairs": pa.array(result, pa.binary()), "texts": group["texts"]})
+        return pa.table({"chunk": group["chunk"], "size": group["size"], "pairs": pa.array(result, pa.binary()), "texts": group["texts"]})
 
-    records = documents.select("row", "doc_id", "text", "training").mapInArrow(run, f"group long, size long, pairs binary, {texts}")
-    counted = records.groupBy("group").applyInArrow(count, f"size long, pairs binary, {texts}")
+    records = documents.select("row", "doc_id", "text", "training").mapInArrow(run, f"group long, chunk long, size long, pairs binary, {texts}")
+    counted = records.groupBy("group").applyInArrow(count, f"chunk long, size long, pairs binary, {texts}")
     return TextPairs(words, known, saved(spark, counted, "model-text-pairs"))
 
 
@@ -341,37 +345,50 @@ def score(spark: SparkSession, documents: DataFrame, training: Column) -> DataFr
     ranked = spark.sparkContext.broadcast(_of_frequent(known, model.weights))
     scale, unseen, of_words, of_pairs = model.scale, model.unseen, model.word_discounts, model.pair_discounts
 
-    def sums(after_rare: bool) -> DataFrame:
-        """Sums of each text's pairs whose first word is frequent, or those after rare words, without what depends on the first word."""
-
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in _records(batches):
-                chosen = (found["before"] >= len(known.value.n)) == after_rare
-                if not chosen.any():
-                    continue
-                found = {name: column[chosen] for name, column in found.items()}
-                times, seen, before = found["times"].astype(np.int64), found["seen"], found["before"]
-                n = known.value.look_up(found["word"], known.value.n, found["n_rare"]).astype(np.int64)
-                own = np.where(n > 0, of_words.of_array(n) * scale, unseen)
-                p = np.log10(np.where(seen > 0, of_pairs.of_array(seen), own))
-                if after_rare:
-                    text, at = found["row"], np.arange(len(times))
-                else:
-                    p = p + known.value.look_up(before, ranked.value[0], 0.0) * (seen > 0) + known.value.look_up(before, ranked.value[1], 0.0) * (seen == 0)
-                    text, at = np.unique(found["row"], return_inverse=True)
-                columns = {
-                    "row": text, "n_tokens": np.bincount(at, times, len(text)).astype(np.int64), "n_known": np.bincount(at, times * (n > 0), len(text)).astype(np.int64),
-                    "base_score": np.bincount(at, times * np.log10((n + 1) / share), len(text)), "score": np.bincount(at, times * p, len(text)),
-                }
-                yield pa.record_batch(columns | ({"before": known.value.hashes_of(before), "seen": seen > 0} if after_rare else {}))
-
-        schema = "row long, n_tokens long, n_known long, base_score double, score double"
-        return pairs.records.where("size > 0").select("size", "pairs").mapInArrow(run, schema + (", before long, seen boolean" if after_rare else ""))
-
+    def summed(found: dict[str, np.ndarray], after_rare: bool) -> dict[str, np.ndarray]:
+        """Sums of each text's pairs after frequent words, or each pair after a rare one, without what depends on the rare word."""
+        chosen = (found["before"] >= len(known.value.n)) == after_rare
+        found = {name: column[chosen] for name, column in found.items()}
+        times, seen, before = found["times"].astype(np.int64), found["seen"] > 0, found["before"]
+        n = known.value.look_up(found["word"], known.value.n, found["n_rare"]).astype(np.int64)
+        p = np.log10(np.where(seen, of_pairs.of_array(found["seen"]), np.where(n > 0, of_words.of_array(n) * scale, unseen)))
+        base = np.log10((n + 1) / share)
+        if after_rare:
+            return {"row": found["row"], "n_tokens": times, "n_known": times * (n > 0), "base_score": times * base, "score": times * p,
+                    "before": known.value.hashes_of(before), "seen": seen}
+        p = p + np.where(seen, *(known.value.look_up(before, logs, 0.0) for logs in ranked.value))
+        text, at = np.unique(found["row"], return_inverse=True)
+        values = {"n_tokens": times, "n_known": times * (n > 0), "base_score": times * base / STEP, "score": times * p / STEP}
+        return {"row": text} | {name: np.rint(np.bincount(at, value, len(text))).astype(np.int64) for name, value in values.items()}
+
+    def after_frequent(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, found in zip(batch["chunk"], _records([batch])):
+                sums = summed(found, False)
+                if len(sums["row"]):
+                    numbers = {"chunk": pa.array([chunk.as_py()], pa.int64()), "size": pa.array([len(sums["row"])], pa.int64())}
+                    yield pa.record_batch(numbers | {"pairs": pa.array([pack(sums)], pa.binary())})
+
+    def total(chunk: pa.Table) -> pa.Table:
+        parts = list(_records(chunk.to_batches(), SUMS))
+        text, at = np.unique(np.concatenate([part["row"] for part in parts]), return_inverse=True)
+        sums = {name: np.zeros(len(text), np.int64) for name in SUMS if name != "row"}
+        for name, column in sums.items():
+            np.add.at(column, at, np.concatenate([part[name] for part in parts]))
+        return pa.table({"row": text} | sums | {name: sums[name] * STEP for name in ("base_score", "score")})
+
+    def after_rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _records(batches):
+            yield pa.record_batch(summed(found, True))
+
+    schema = "row long, n_tokens long, n_known long, base_score double, score double"
+    packed = pairs.records.where("size > 0").select("chunk", "size", "pairs")
+    frequent = packed.mapInArrow(after_frequent, "chunk long, size long, pairs binary").groupBy("chunk").applyInArrow(total, schema)
+    rare = packed.mapInArrow(after_rare, schema + ", before long, seen boolean")
     first = F.coalesce(F.log10(F.when(F.col("seen"), F.col("share")).otherwise(F.col("weight"))), F.lit(0.0))
-    rare = sums(True).join(model.weights, "before", "left").withColumn("score", F.col("score") + F.col("n_tokens") * first)
+    rare = rare.join(model.weights, "before", "left").withColumn("score", F.col("score") + F.col("n_tokens") * first)
     columns = ["n_tokens", "n_known", "base_score", "score"]
-    scores = sums(False).unionByName(rare.select("row", *columns)).groupBy("row").agg(*(F.sum(name).alias(name) for name in columns))
+    scores = frequent.unionByName(rare.select("row", *columns)).groupBy("row").agg(*(F.sum(name).alias(name) for name in columns))
     return pairs.records.select(F.inline("texts")).join(scores, "row").select(
         "doc_id", "training", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
