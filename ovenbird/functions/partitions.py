@@ -10,7 +10,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 
 def deal(df: DataFrame, rows: int, *keys: str) -> DataFrame:

@@ -70,3 +70,7 @@ def test_quality_of_long_tables(shop):
 def test_reconciliation_of_long_tables(shop):
     assert sorted(tuple(r) for r in reports.stock_reconciliation(shop).collect()) == [(1, ORDERS, ORDERS, 0, 0), (2, ORDERS, 0, ORDERS, 0)]
     assert most_in_a_task(quality.ingredient_usage(shop)) < ORDERS / 2
+
+
+def test_tasks_of_long_tables_stay_small(spark):
+    assert partitions.deal(spark.range(10), 3_000_000, "id").rdd.getNumPartitions() >= 12
