@@ -9,14 +9,11 @@ Shingles of a text with very many near copies are common, so weights alone would
 copies' differences.  Hence draws are also made with all shingles alike, and two texts are similar if
 either the weighted or the plain Jaccard similarity says so.
 
-Within a group of candidates, documents aren't compared pair by pair.  The most central one is compared
-with all others first, then more and more at once with those that aren't in their class yet, until
-everyone outside one class of the group had a turn.  So a large group of copies costs a few comparisons for
-each member, and the number of turns grows with the logarithm of a group's size.
-
-Large groups that stay mixed after the first turn hold texts that merely share a passage.  These groups are replaced by
-groups of texts that share one of their rarest shingles.  Similar texts always do, so none is lost, while a text
-whose rarest fifth is its own meets no other.  Sketches of the draws tell most of the remaining pairs without the texts.
+Within a group of candidates, the most central text is compared with all others, so a large group of copies costs one
+comparison for each member.  What draws miss by chance is found exactly afterwards: similar texts always share one of
+their rarest shingles, so texts of different classes that do are compared as well.  In such a group
+a few texts have their turn, then more and more at once, until everyone outside one class had one.  Outlines of the texts rule out most
+pairs for certain, without the texts.
 """
 
 from __future__ import annotations
@@ -28,7 +25,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ovenbird.llm.components import connected
@@ -42,16 +39,17 @@ BANDS, ROWS = 16, 6
 COMMON = 0.05  # share of documents from which a shingle's frequency is told apart; rarer ones weigh the same
 LEAST_COMMON = 20  # documents that a common shingle is in at least, or else chance would set weights in small corpora
 TURNS_GROW = 16  # times as many texts of a group have their turn at once as in the turn before
+USUAL = -math.log(COMMON)  # weight of a shingle that isn't common
 SLOTS = 1 << 18
-FINE_SLOTS = 1 << 20  # for shingles of texts in large mixed groups
-SPAN = "struct<n: double, weight: double, n_left: double, weight_left: double>"  # see ``rare_shingles``
+OUTLINE_BITS = 1 << 9, 1 << 16  # at least and at most
+OUTLINE = "struct<n: bigint, weight: double, bits: binary>"  # see ``outlines``
+SHARES = 250  # steps in which the part of a text after a shingle is told
 SLACK = 1e-6  # for rounding in sums of weights
 HASH_BITS = 44  # of a shingle; the other bits hold its document
 
 _DRAWS = np.random.default_rng(7)
 _R, _C, _BETA = _DRAWS.gamma(2, 1, 1 << 16), np.log(_DRAWS.gamma(2, 1, 1 << 16)), _DRAWS.random(1 << 16)
-LONG_SKETCH = 4 * BANDS * ROWS  # draws of texts in large mixed groups
-_TURNS = mix(np.arange(1, LONG_SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
+_TURNS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 @dataclass
@@ -60,9 +58,10 @@ class Rarity:
 
     common: np.ndarray  # sorted hashes of the shingles in at least that share of documents
     weight: np.ndarray
+    fill: np.ndarray  # how many shingles of the documents each hash slot has
 
     def of(self, shingles: np.ndarray) -> np.ndarray:
-        result = np.full(len(shingles), -math.log(COMMON))
+        result = np.full(len(shingles), USUAL)
         if len(self.common):
             place = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
             hit = self.common[place] == shingles
@@ -98,14 +97,14 @@ def _joint(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (doc.astype(np.uint64) << np.uint64(HASH_BITS)) | hashes
 
 
-def slot_counts(documents: DataFrame, slots: int) -> DataFrame:
-    """How many shingles of the texts, each counted once a text, fall into each used one of so many hash slots: slot and n."""
+def slot_counts(documents: DataFrame) -> DataFrame:
+    """How many shingles of the texts, each counted once a text, fall into each used hash slot: slot and n."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = np.zeros(slots, np.int64)
+        count = np.zeros(SLOTS, np.int64)
         for batch in batches:
             for _, _, data, offsets in blocks(batch["text"]):
-                np.add.at(count, distinct_shingles(find_words(data, offsets, "alphanumeric"))[1] % np.uint64(slots), 1)
+                np.add.at(count, distinct_shingles(find_words(data, offsets, "alphanumeric"))[1] % np.uint64(SLOTS), 1)
         used = np.flatnonzero(count)
         yield pa.record_batch({"slot": used, "n": count[used]})
 
@@ -123,9 +122,10 @@ def learn_rarity(documents: DataFrame) -> Rarity:
     texts = documents.select("text")
     total = documents.count()
     least = max(LEAST_COMMON, COMMON * total)
-    counts = slot_counts(texts, SLOTS).where(F.col("n") >= least)
-    full = np.zeros(SLOTS, bool)
-    full[[r.slot for r in counts.collect()]] = True
+    counts = slot_counts(texts).toArrow()
+    fill = np.zeros(SLOTS, np.int64)
+    fill[counts["slot"].to_numpy()] = counts["n"].to_numpy()
+    full = fill >= least
 
     def hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +136,7 @@ def learn_rarity(documents: DataFrame) -> Rarity:
 
     common = texts.mapInArrow(hashes, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()
     common = sorted((r.shingle % 2**64, math.log(max(total, 1) / r.n)) for r in common)
-    return Rarity(np.array([h for h, _ in common], np.uint64), np.array([w for _, w in common]))
+    return Rarity(np.array([h for h, _ in common], np.uint64), np.array([w for _, w in common]), fill)
 
 
 def _ordered(x: np.ndarray) -> np.ndarray:
@@ -152,20 +152,20 @@ def _draw(place: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return _ordered(rank) | (mix(level.astype(np.int64).view(np.uint64)) >> np.uint64(32))
 
 
-_USUAL = _draw(np.arange(1 << 16), np.full(1 << 16, -math.log(COMMON)))  # of shingles that aren't common
+_USUAL = _draw(np.arange(1 << 16), np.full(1 << 16, USUAL))  # of shingles that aren't common
 
 
-def draws(words: Words, rarity: Rarity, count: int = BANDS * ROWS) -> tuple[np.ndarray, np.ndarray]:
+def draws(words: Words, rarity: Rarity) -> tuple[np.ndarray, np.ndarray]:
     """Documents that have shingles, and 32 bits for what each draws: by weighted (0) or plain (1) draws, document and draw."""
     doc, found, times = distinct_shingles(words)
     if not len(doc):
-        return doc, np.zeros((2, 0, count), np.uint64)
+        return doc, np.zeros((2, 0, BANDS * ROWS), np.uint64)
     weight = np.maximum(times * rarity.of(found), 1e-6)
-    odd = np.flatnonzero(weight != -math.log(COMMON))
+    odd = np.flatnonzero(weight != USUAL)
     low = mix(found) >> np.uint64(32)
     start = np.flatnonzero(np.r_[True, doc[1:] != doc[:-1]])
-    result = np.zeros((2, len(start), count), np.uint64)
-    for k, turn in enumerate(_TURNS[:count]):
+    result = np.zeros((2, len(start), BANDS * ROWS), np.uint64)
+    for k, turn in enumerate(_TURNS):
         place = ((found * turn) >> np.uint64(48)).view(np.int64)
         drawn = _USUAL.take(place, mode="clip")
         drawn ^= low
@@ -222,37 +222,53 @@ def candidates(spark: SparkSession, documents: DataFrame, rarity: Rarity) -> Dat
     return saved(spark, keys.join(groups, "key"), "near-groups")
 
 
-def sketches(spark: SparkSession, documents: DataFrame, rarity: Rarity, count: int = BANDS * ROWS) -> DataFrame:
-    """For each text with words, one byte of each weighted draw and then of each plain one: node and sketch."""
+def outlines(spark: SparkSession, documents: DataFrame, rarity: Rarity) -> DataFrame:
+    """What tells most texts apart, for each one with words: node and outline.
+
+    An outline holds the number and weight of the text's shingles, and for each of some hash slots whether an odd number of its
+    shingles that aren't common are in it.
+    """
     shared = spark.sparkContext.broadcast(rarity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in blocks(batch["text"]):
-                doc, drawn = draws(find_words(data, offsets, "alphanumeric"), shared.value, count)
-                rows = np.concatenate(list(drawn), axis=1).astype(np.uint8)
-                yield pa.record_batch({"node": batch["node"].take(pa.array(doc + row)), "sketch": pa.array([x.tobytes() for x in rows], pa.binary())})
+                doc, found, times = distinct_shingles(find_words(data, offsets, "alphanumeric"))
+                docs, doc, n = np.unique(doc, return_inverse=True, return_counts=True)
+                rarity = shared.value.of(found)
+                size = np.clip(1 << np.ceil(np.log2(n)).astype(np.int64), *OUTLINE_BITS)
+                end = np.cumsum(size)
+                slot = (end - size)[doc] + found.view(np.int64) % size[doc]
+                odd = np.bincount(slot[rarity == USUAL], minlength=size.sum()) & 1
+                bits = np.packbits(odd.astype(bool), bitorder="little").tobytes()
+                outline = [pa.array(n), pa.array(np.bincount(doc, times * rarity, len(docs))), pa.array([bits[(e - s) // 8:e // 8] for s, e in zip(size, end)], pa.binary())]
+                yield pa.record_batch({"node": batch["node"].take(pa.array(docs + row)), "outline": pa.StructArray.from_arrays(outline, ["n", "weight", "bits"])})
 
-    return documents.select("node", "text").mapInArrow(run, "node string, sketch binary")
+    return documents.select("node", "text").mapInArrow(run, f"node string, outline {OUTLINE}")
 
 
 def promising(pairs: DataFrame, least: float) -> DataFrame:
-    """The pairs (left, right) whose sketches (left_sketch, right_sketch) agree as often as those of similar texts.
+    """The pairs (left, right) but those whose outlines (left_outline, right_outline) rule out a similarity of ``least``.
 
-    The bound is three standard deviations below what a similarity of ``least`` gives, so it costs about
-    one pair in a thousand of just that similarity, and next to none above it.
+    Each slot in which two outlines differ has a shingle that only one of the texts has, and similar texts have few.
     """
+    most = (1 - least) / (1 + least)  # of the shingles of both texts together
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = pc.binary_length(batch["left_sketch"])
-            for n in pc.unique(size).to_pylist():
-                part = batch.filter(pc.equal(size, n))
-                left, right = (np.frombuffer(b"".join(part[x].to_pylist()), np.uint8).reshape(len(part), 2, n // 2) for x in ("left_sketch", "right_sketch"))
-                agree = (left == right).mean(axis=2).max(axis=1, initial=0)
-                yield part.select(["left", "right"]).filter(pa.array(agree >= least - 3 * math.sqrt(least * (1 - least) / (n // 2))))
+            left, right = (batch[x].flatten() for x in ("left_outline", "right_outline"))
+            n, weight = (x.to_numpy() + y.to_numpy() for x, y in zip(left[:2], right[:2]))
+            sizes = np.stack([pc.binary_length(x[2]).to_numpy() for x in (left, right)], axis=1)
+            different = np.zeros(len(batch), np.int64)
+            for size in np.unique(sizes, axis=0):
+                rows = np.flatnonzero((sizes == size).all(axis=1))
+                bits = (np.frombuffer(b"".join(x[2].take(pa.array(rows)).to_pylist()), np.uint8).reshape(len(rows), -1, size.min()) for x in (left, right))
+                low, high = (np.bitwise_xor.reduce(x, axis=1) for x in bits)  # the longer one folded to the length of the other
+                different[rows] = np.bitwise_count(low ^ high).sum(axis=1)
+            keep = (different <= most * n + SLACK) | (different * USUAL <= most * weight + SLACK)
+            yield batch.select(["left", "right"]).filter(pa.array(keep))
 
-    return pairs.select("left", "right", "left_sketch", "right_sketch").mapInArrow(run, "left string, right string")
+    return pairs.select("left", "right", "left_outline", "right_outline").mapInArrow(run, "left string, right string")
 
 
 def similar_pairs(spark: SparkSession, documents: DataFrame, pairs: DataFrame, rarity: Rarity, least: float) -> DataFrame:
@@ -278,105 +294,116 @@ def text_classes(spark: SparkSession, documents: DataFrame, least: float = SIMIL
     rarity = learn_rarity(documents)
     texts = documents.select(_node().alias("node"), "text")
     groups = candidates(spark, texts, rarity)
-    held = saved(spark, groups.select("node").distinct(), "near-nodes")
-    candidate_texts = saved(spark, may_match(texts, held, "node").join(held, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
     central = groups.groupBy("node").agg(F.sum("size").alias("links"))
     ranked = saved(spark, groups.join(central, "node").select("key", "node", "links"), "near-ranked")
     first = ranked.groupBy("key").agg(F.max(F.struct("links", "node")).alias("first")).select("key", F.col("first.node").alias("first"))
-    open_groups = saved(spark, ranked.join(first, "key").join(saved(spark, sketches(spark, candidate_texts, rarity), "near-sketches"), "node").select(
-        "key", "node", "sketch", F.col("node").alias("class"), F.lit(False).alias("done"), (F.col("node") == F.col("first")).alias("turn"), F.lit(None).cast(SPAN).alias("span")), "near-open")
-    links, found, at_once, whole = None, None, 1, True
-    while True:
-        pivots = open_groups.where("turn").select("key", F.col("node").alias("right"), F.col("class").alias("right_class"), F.col("sketch").alias("right_sketch"), F.col("span").alias("right_span"))
-        met = open_groups.withColumnsRenamed({"node": "left", "sketch": "left_sketch"}).join(pivots, "key").where("class != right_class").where(F.col("span").isNull() | may_be_similar("span", "right_span", least))
-        pairs = saved(spark, promising(met, least).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct(), "near-pairs")
-        new = saved(spark, similar_pairs(spark, candidate_texts, pairs, rarity, least), "near-links")
-        if found is None or not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            found = saved(spark, connected(spark, links.select(F.col("left").alias("a"), F.col("right").alias("b"))), "near-classes")
+    turns = ranked.join(first, "key").select("key", "node", F.col("node").alias("class"), F.lit(SHARES).alias("share"), F.lit(False).alias("done"), (F.col("node") == F.col("first")).alias("turn"))
+    links = new_links(spark, turns, texts, outlines_of(spark, texts, ranked, rarity), rarity, least)
+    found = classes(spark, links)
+
+    mixed = mixed_groups(spark, rare_groups(spark, texts, rarity, least), texts, found)
+    told = outlines_of(spark, texts, mixed, rarity)
+    at_once = TURNS_GROW
+    open_groups = saved(spark, next_turns(mixed.withColumns({"done": F.lit(False), "turn": F.lit(False)}), found, at_once), "near-open")
+    while not open_groups.isEmpty():
+        new = new_links(spark, open_groups, texts, told, rarity, least)
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            found = classes(spark, links)
         at_once *= TURNS_GROW
         open_groups = saved(spark, next_turns(open_groups, found, at_once), "near-open")
-        if whole:
-            large = saved(spark, open_groups.where(F.col("waiting") > TURNS_GROW).select("node", "class").distinct(), "near-large")
-            mixed = saved(spark, may_match(candidate_texts, large, "node").join(large, "node", "left_semi"), "near-mixed")
-            long = saved(spark, sketches(spark, mixed, rarity, LONG_SKETCH), "near-sketches")
-            split = split_groups(saved(spark, rare_shingles(spark, mixed, rarity, least), "near-rare").join(large, "node"), least).join(long, "node")
-            small = open_groups.where(F.col("waiting") <= TURNS_GROW).drop("waiting")
-            open_groups, whole = saved(spark, small.unionByName(next_turns(split, found, at_once).drop("waiting")), "near-open"), False
-        if open_groups.isEmpty():
-            return found
+    return found
+
+
+def outlines_of(spark: SparkSession, texts: DataFrame, groups: DataFrame, rarity: Rarity) -> DataFrame:
+    """The ``outlines`` of the texts in ``groups``, each once."""
+    nodes = saved(spark, groups.select("node").distinct(), "near-nodes")
+    return saved(spark, outlines(spark, may_match(texts, nodes, "node"), rarity).dropDuplicates(["node"]), "near-outlines")
+
+
+def classes(spark: SparkSession, links: DataFrame) -> DataFrame:
+    return saved(spark, connected(spark, links.select(F.col("left").alias("a"), F.col("right").alias("b"))), "near-classes")
+
+
+def new_links(spark: SparkSession, groups: DataFrame, texts: DataFrame, told: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """Similar texts (left, right) of different classes, of which one has its turn in a group that both are in; ``told`` has their ``outlines``."""
+    members = groups.join(told, "node")
+    right = members.where("turn").select("key", F.col("node").alias("right"), F.col("class").alias("right_class"), F.col("outline").alias("right_outline"), F.col("share").alias("right_share"))
+    met = members.withColumnsRenamed({"node": "left", "outline": "left_outline"}).join(right, "key").where("class != right_class").where(enough_left(least))
+    pairs = saved(spark, promising(met, least).select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")).distinct(), "near-pairs")
+    nodes = pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct()
+    held = saved(spark, may_match(texts, nodes, "node").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "near-texts")
+    return saved(spark, similar_pairs(spark, held, pairs, rarity, least), "near-links")
+
+
+def enough_left(least: float) -> Column:
+    """Whether two texts of a group can have that similarity if what they share comes after its shingle."""
+    left = lambda side, share, part: F.col(f"{side}_outline.{part}") * F.col(share) / SHARES
+    both = lambda part: F.col(f"left_outline.{part}") + F.col(f"right_outline.{part}")
+    return F.greatest(*(
+        F.least(left("left", "share", part), left("right", "right_share", part)) + SLACK - least / (1 + least) * both(part) for part in ("n", "weight"))) >= 0
 
 
 def next_turns(groups: DataFrame, found: DataFrame, at_once: int) -> DataFrame:
-    """Groups with pairs yet to compare: key, node, its sketch and class, whether it is done, and whether it has its turn now.
+    """Groups with pairs yet to compare: key, node, share, its class, whether it is done, and whether it has its turn now.
 
     Two texts of different classes aren't both in the class with the most texts to come, so that one needs
     no turns.  About ``at_once`` of a group's others are next, or all if there are no more.
     """
-    members = groups.select("key", "node", "sketch", "span", (F.col("done") | F.col("turn")).alias("done")).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    members = groups.select("key", "node", "share", (F.col("done") | F.col("turn")).alias("done")).join(found, "node", "left").withColumn("class", F.coalesce("class", "node"))
     largest = F.max(F.struct("waiting", "class"))
     others = (
         members.groupBy("key", "class").agg(F.count_if(~F.col("done")).alias("waiting"))
         .groupBy("key").agg(largest["class"].alias("largest"), (F.sum("waiting") - largest["waiting"]).alias("waiting")).where("waiting > 0")
     )
     chosen = F.pmod(F.xxhash64("node"), F.col("waiting")) < at_once
-    return members.join(others, "key").select("key", "node", "sketch", "class", "done", (~F.col("done") & (F.col("class") != F.col("largest")) & chosen).alias("turn"), "span", "waiting")
-
+    return members.join(others, "key").select("key", "node", "share", "class", "done", (~F.col("done") & (F.col("class") != F.col("largest")) & chosen).alias("turn"))
 
-def rare_shingles(spark: SparkSession, documents: DataFrame, rarity: Rarity, least: float) -> DataFrame:
-    """The rarest shingles of each text, so many that texts with a similarity of ``least`` or more have one in common.
 
-    What similar texts share is at least that part of either.  So seen from the rarest shingle that they share, as large a
-    part of both texts is left, whatever the order is.  Here it is that of how full the shingles' hash slots are.
+def rare_groups(spark: SparkSession, documents: DataFrame, rarity: Rarity, least: float) -> DataFrame:
+    """Groups of texts so that any two with a similarity of ``least`` or more are in one together: key, id (a hash of node) and share.
 
-    Returns key (the shingle), node, often (how full its slot is) and span: the number and weight of the text's shingles, and
-    of those from this one on.
+    Each group shares a shingle that is one of the rarest of each text.  What similar texts share is at least that part of
+    either.  So seen from the rarest shingle that they share, as large a part of both texts is left, whatever the order is.
+    Here it is that of how full the shingles' hash slots are.  ``share`` is the part of the text from that shingle on,
+    rounded up.  For the smaller of two similar texts it is even larger than for the other, so groups without such a text
+    are left out.  Shingles with the same texts make one group.
     """
-    counts = slot_counts(documents, FINE_SLOTS).toArrow()
-    seen = np.zeros(FINE_SLOTS, np.int64)
-    seen[counts["slot"].to_numpy()] = counts["n"].to_numpy()
-    shared = spark.sparkContext.broadcast((rarity, seen))
+    shared = spark.sparkContext.broadcast(rarity)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity, seen = shared.value
+        rarity = shared.value
         for batch in batches:
             for row, _, data, offsets in blocks(batch["text"]):
                 doc, found, times = distinct_shingles(find_words(data, offsets, "alphanumeric"))
-                often = seen[found % np.uint64(FINE_SLOTS)]
-                order = np.lexsort((found, often, doc))[::-1]  # the most frequent first, to sum up what is left from each on
-                doc, found, often, weight = doc[order], found[order], often[order], (times * rarity.of(found))[order]
-                keep, span = np.zeros(len(doc), bool), []
+                order = np.lexsort((found, rarity.fill[found % np.uint64(SLOTS)], doc))
+                doc, found, weight = doc[order], found[order], (times * rarity.of(found))[order]
+                share = np.zeros(len(doc))
                 for part in (np.ones(len(doc)), weight):
                     whole = np.bincount(doc, part, len(batch))
-                    left = np.cumsum(part) - (np.cumsum(whole[::-1])[::-1] - whole)[doc]  # without the documents after it, which come first here
-                    keep |= left >= least * whole[doc] - SLACK
-                    span += [whole[doc], left]
-                keep &= often > 1
+                    share = np.maximum(share, (np.cumsum(whole)[doc] - np.cumsum(part) + part) / np.maximum(whole[doc], SLACK))
+                keep = share >= least - SLACK
                 yield pa.record_batch({
-                    "key": found[keep].view(np.int64), "node": batch["node"].take(pa.array(doc[keep] + row)), "often": often[keep],
-                    "span": pa.StructArray.from_arrays([pa.array(span[i][keep]) for i in (0, 2, 1, 3)], ["n", "weight", "n_left", "weight_left"]),
+                    "shingle": found[keep].view(np.int64), "id": batch["id"].take(pa.array(doc[keep] + row)),
+                    "share": np.ceil((share[keep] + SLACK) * SHARES).astype(np.int32),
                 })
 
-    return documents.select("node", "text").mapInArrow(run, f"key long, node string, often long, span {SPAN}")
-
-
-def may_be_similar(left: str, right: str, least: float) -> Column:
-    """Whether two texts can have that similarity if none of their shared shingles is rarer than the one of these spans."""
-    return F.greatest(*(
-        F.least(f"{left}.{part}_left", f"{right}.{part}_left") + SLACK - least / (1 + least) * (F.col(f"{left}.{part}") + F.col(f"{right}.{part}"))
-        for part in ("n", "weight"))) >= 0
-
-
-def split_groups(members: DataFrame, least: float) -> DataFrame:
-    """New groups without turns yet: of ``members`` (of ``rare_shingles``, with class) that share a key and may be similar.
-
-    Of groups with the same texts, only that of the rarest shingle is needed.
-    """
-    groups = members.groupBy("key").agg(
-        F.min("class").alias("low"), F.max("class").alias("high"), F.max(may_be_similar("span", "span", least)).alias("similar"),
-        F.min("often").alias("often"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("one"), F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("other"))
-    different = groups.where("low != high AND similar").groupBy("size", "one", "other").agg(F.min_by("key", F.struct("often", "key")).alias("key"))
-    return members.join(different.select("key"), "key", "left_semi").select("key", "node", "span", F.lit(False).alias("done"), F.lit(False).alias("turn"))
+    rare = documents.select(F.xxhash64("node").alias("id"), "text").mapInArrow(run, "shingle long, id long, share int").repartition("shingle").dropDuplicates(["shingle", "id"])
+    having = Window.partitionBy("shingle")
+    groups = rare.select(
+        "id", "share", F.count("*").over(having).alias("size"), F.max("share").over(having).alias("most"), F.bit_xor(F.xxhash64("id")).over(having).alias("key"))
+    groups = groups.where((F.col("size") > 1) & (F.col("most") >= 2 * least / (1 + least) * SHARES))
+    return saved(spark, groups.groupBy("key", "id").agg(F.max("share").alias("share")), "near-rare")
+
+
+def mixed_groups(spark: SparkSession, groups: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
+    """Those of ``rare_groups`` whose texts aren't all in one class: key and node."""
+    known = found.select(F.xxhash64("node").alias("id"), F.xxhash64("class").alias("class"))
+    members = saved(spark, groups.join(known, "id", "left").select("key", "id", "share", F.coalesce("class", "id").alias("class")), "near-members")
+    mixed = members.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    ids = saved(spark, members.join(mixed, "key", "left_semi").select("key", "id", "share"), "near-mixed")
+    nodes = may_match(texts.select("node", F.xxhash64("node").alias("id")), ids, "id").distinct()
+    return saved(spark, ids.join(nodes, "id").select("key", "node", "share"), "near-mixed")
 
 
 def _node() -> Column:

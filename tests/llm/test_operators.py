@@ -1,10 +1,13 @@
 """Corpus operators against brute force, on small texts made up for the tests."""
 
 import hashlib
+import itertools
 import os
+import random
 import re
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ovenbird.llm import decontamination, exact_dedup, language_model, licenses, mixing, near_dedup, pseudonyms, quality, secrets, toxicity
@@ -102,6 +105,28 @@ def test_no_link_is_lost_in_a_large_group_of_different_texts(spark, monkeypatch)
     assert sorted(kept) == list(range(40))
 
 
+def test_no_link_is_lost_where_draws_miss_similar_texts(spark, monkeypatch):
+    """Made-up texts: families that share most words, edited at random places, and one sentence that many have."""
+    monkeypatch.setattr(near_dedup, "candidates", lambda spark, texts, rarity: spark.createDataFrame([], "key long, node string, size long"))
+    chance = random.Random(5)
+    texts = []
+    for i in range(60):
+        words = [f"family{i % 12}x{j}" for j in range(chance.choice((6, 90, 700)) + i % 7)] if i < 12 else texts[i % 12].split()
+        for j in chance.sample(range(len(words)), len(words) * chance.randrange(4) // 100):
+            words[j] = f"own{i}x{j}"
+        texts.append(" ".join(words + "a sentence that many of them have".split() * (i % 3 == 0)))
+    docs = documents(spark, [(i, t, "", "") for i, t in enumerate(texts)])
+    pairs = list(itertools.combinations(range(len(texts)), 2))
+    near = near_dedup.similarity(*(pa.array([texts[p[k]] for p in pairs]) for k in (0, 1)), near_dedup.learn_rarity(docs))
+    want = list(range(len(texts)))
+    for _ in texts:
+        for (i, j), x in zip(pairs, near):
+            if x >= near_dedup.SIMILAR or texts[i] == texts[j]:
+                want[i] = want[j] = min(want[i], want[j])
+    assert 12 < len(set(want)) < 50
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark, docs).collect()} == dict(enumerate(want))
+
+
 def test_benchmark_passages(spark):
     passage = " ".join(PROSE.split()[20:34])
     items = spark.createDataFrame([(9, passage.upper()), (10, "short é text"), (10, "short é text"), (11, None), (None, "")], "item_id long, text string")
